@@ -62,5 +62,5 @@ def event_timestamp(df: DataFrame, time: str = "time", name: str = "recorded_tim
 
 def date_parts(df: DataFrame, date: str = "date") -> DataFrame:
     """Integer ``year`` and ``month`` of a ``yyyy-MM-dd`` date text; null when it does not parse."""
-    d = F.try_to_date(_col(date), F.lit("yyyy-MM-dd"))
+    d = F.try_to_date(_col(date), "yyyy-MM-dd")
     return df.withColumns({"year": F.year(d), "month": F.month(d)})

@@ -386,3 +386,16 @@ def yearly_merge_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 YEARLY_MERGE_SEQUENCE_SQL = DEDUPED_READINGS_SQL + """
 SELECT latitude, longitude, time, temperature_2m FROM deduped WHERE substr(time, 1, 4) BETWEEN '2018' AND '2023'"""
+
+
+WEATHER_DOCS_TO_JSON_LINES_SQL = FLATTEN_WEATHER_DOCS_SQL
+READINGS_ORC_ROUND_TRIP_SQL = FLATTEN_WEATHER_DOCS_SQL
+
+QUERIES = [
+    "flatten_weather_docs", "weather_docs_to_json_lines", "document_site_list", "readings_time_parts",
+    "monthly_reading_stats", "site_extremes_from_monthly", "month_extremes_from_monthly", "site_extremes",
+    "site_temperature_stats", "site_reading_counts", "readings_per_latitude_month", "distinct_reading_years",
+    "site_point_lookup", "readings_with_site_names", "yearly_union_distinct_counts", "regional_union_counts",
+    "readings_orc_round_trip", "readings_format_copy", "external_table_min_max", "log_perturbed_copy",
+    "create_readings_table", "merge_doubled_readings", "merge_row_metrics", "yearly_merge_sequence",
+]
