@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from lakeworks.functions.shipping import ship_with_tasks
 from pyspark.sql.types import DoubleType
 
 
@@ -36,3 +37,6 @@ def natural_log(value: str | Column, exact: bool = True) -> Column:
     if exact:
         return F.when(v > 0, _c_log(v))
     return F.when(v > 0, F.ln(v))
+
+
+ship_with_tasks(__name__)

@@ -20,7 +20,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -56,7 +56,9 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False):
     if not ordered:
         got, exp = sorted(got, key=_key), sorted(exp, key=_key)
     for g, e in zip(got, exp):
-        assert _same_row(g, e), (g, e)
+        if not _same_row(g, e):
+            diff = [(c, a, b) for c, a, b in zip(got_pd.columns, g, e) if not _same_row((a,), (b,))]
+            raise AssertionError(diff)
 
 
 def _same_row(g, e) -> bool:
