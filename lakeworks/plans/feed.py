@@ -141,7 +141,8 @@ COLD_MONTHS_2022_SQL = ("WITH " + FEED_SQL + f""" SELECT latitude, longitude, su
  substr(time, 6, 2) AS month, count(*) AS hours_below_32 FROM feed WHERE substr(time, 1, 4) = '2022'
  GROUP BY ALL HAVING max({_F_SQL}) < 32""")
 HOURS_ABOVE_THRESHOLD_SQL = ("WITH " + FEED_SQL + f""" SELECT latitude, longitude, substr(time, 1, 4) AS year,
- substr(time, 6, 2) AS month, count_if({_F_SQL} > 100) AS hours_above, count(*) AS hours FROM feed GROUP BY ALL""")
+ substr(time, 6, 2) AS month, count(*) FILTER (WHERE {_F_SQL} > 100) AS hours_above, count(*) AS hours
+ FROM feed GROUP BY ALL""")
 
 
 def feed_offset_range_read(spark: SparkSession, data_dir: str, partition: int = 0, start: int = 100,
