@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Type names that schema_of_variant reports for JSON numbers.
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+# Type names that schema_of_variant reports for JSON numbers (decimals carry their precision).
+_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_NUMERIC_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
 
 
 def parse_payload(value: str | Column) -> Column:
@@ -29,11 +29,13 @@ def json_type(variant: Column, path: str) -> Column:
 
 
 def is_number(variant: Column, path: str) -> Column:
-    return F.coalesce(json_type(variant, path).rlike(_NUMERIC_TYPES), F.lit(False))
+    t = json_type(variant, path)
+    return F.coalesce(t.isin(_NUMERIC_TYPES) | t.startswith("DECIMAL("), F.lit(False))
 
 
 def is_integer(variant: Column, path: str) -> Column:
-    return F.coalesce(json_type(variant, path).rlike(_INTEGER_TYPES), F.lit(False))
+    t = json_type(variant, path)
+    return F.coalesce(t.isin(_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)")), F.lit(False))
 
 
 def is_string(variant: Column, path: str) -> Column:
@@ -66,18 +68,28 @@ def decode_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
 
     ``keep`` names envelope columns to carry along (for example ``timestamp``, ``partition``,
     ``offset``).  Resent and corrected messages are all kept; deduplication is a separate step.
+
+    The payload is parsed once per message.  Validity and the typed fields are then produced
+    together by one generator (an array of zero or one struct), which keeps Catalyst from
+    pushing the validity test below the parse and parsing the text again for every test.
     """
     v = F.col(payload_col)
+    # Validity has already established the types of the first three fields.
     fields = [
-        number_at(v, "$.latitude").alias("latitude"),
-        number_at(v, "$.longitude").alias("longitude"),
-        string_at(v, "$.time").alias("time"),
+        F.try_variant_get(v, "$.latitude", "double").alias("latitude"),
+        F.try_variant_get(v, "$.longitude", "double").alias("longitude"),
+        F.try_variant_get(v, "$.time", "string").alias("time"),
         number_at(v, "$.temperature_2m").alias("temperature_2m"),
     ]
     if with_generated_time:
         fields.append(string_at(v, "$.generated_time").alias("generated_time"))
+    one_or_none = F.when(reading_is_valid(v), F.array(F.struct(*fields)))
     return (
         df.select(*keep, parse_payload(value).alias(payload_col))
-        .where(reading_is_valid(v))
-        .select(*keep, *fields)
+        .select(*keep, F.inline_outer(F.coalesce(one_or_none, F.array().cast(f"array<struct<{_ddl(with_generated_time)}>>"))))
     )
+
+
+def _ddl(with_generated_time: bool) -> str:
+    base = "latitude: double, longitude: double, time: string, temperature_2m: double"
+    return base + (", generated_time: string" if with_generated_time else "")

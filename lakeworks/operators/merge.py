@@ -76,6 +76,11 @@ def merge_sequence(target: DataFrame, sources: Sequence[DataFrame], keys: Sequen
     return merge_upsert(target, stacked, keys, order=["_rank"])
 
 
+def merge_ranked(target: DataFrame, stacked: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
+    """Merge sources already stacked in one DataFrame with a ``rank`` column; the higher rank wins."""
+    return merge_upsert(target, stacked, keys, order=[rank])
+
+
 def delete_where(target: DataFrame, predicate: Column | str) -> DataFrame:
     """Remove rows where the predicate is true; a null predicate keeps the row."""
     p = F.expr(predicate) if isinstance(predicate, str) else predicate

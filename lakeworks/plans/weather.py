@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lakeworks.functions.timeparts import event_timestamp, time_parts, year_of
 from lakeworks.functions.units import natural_log
 from lakeworks.operators import aggregate as agg
-from lakeworks.operators.relational import join_lookup, lookup_points, union_all, union_distinct
+from lakeworks.operators.relational import join_lookup, lookup_points
 from lakeworks.operators.series import flatten_series, latest_by_key
-from lakeworks.operators.merge import merge_metrics, merge_sequence
+from lakeworks.operators.merge import merge_metrics, merge_ranked
 from lakeworks.session import work_dir
 from lakeworks.sinks.files import copy_dataset, mapping_schema, sink_json, sink_orc, sink_parquet
 from lakeworks.sources.lake import LakeTable, ensure_database, external_table
@@ -228,15 +228,19 @@ FROM readings r LEFT JOIN weather_sites s ON r.latitude = s.latitude AND r.longi
 YEARS = [str(y) for y in range(2018, 2024)]
 
 
-def yearly_tables(readings: DataFrame) -> list[DataFrame]:
-    """Split readings into one table per year 2018-2023 (filters on the same scan)."""
-    return [readings.where(year_of("time") == y) for y in YEARS]
+def yearly_tables(readings: DataFrame) -> DataFrame:
+    """The six yearly tables 2018-2023 as one DataFrame with a ``year`` column.
+
+    The yearly tables are disjoint slices of one source, so they are cut in a single scan
+    (one ``IN`` filter) instead of six filtered scans stacked by a union.
+    """
+    return readings.withColumn("year", year_of("time")).where(F.col("year").isin(YEARS))
 
 
 def yearly_union_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``UNION`` of the six yearly tables, then distinct rows per year."""
-    u = union_distinct(yearly_tables(weather_readings(spark, data_dir)))
-    return agg.count_by_period(u, [], grain="year", name="readings")
+    """``UNION`` of the six yearly tables (duplicate rows dropped), then rows per year."""
+    u = yearly_tables(weather_readings(spark, data_dir)).distinct()
+    return agg.count_by_key(u, ["year"], "readings")
 
 
 YEARLY_UNION_DISTINCT_COUNTS_SQL = f"""WITH {READINGS_SQL},
@@ -252,11 +256,13 @@ def region_of(longitude: str = "longitude"):
 
 
 def regional_union_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three regional tables concatenated with duplicates kept, then rows per region."""
-    r = weather_readings(spark, data_dir)
-    regions = [r.where(region_of() == name).withColumn("region", F.lit(name))
-               for name in ("americas", "europe_africa", "asia_pacific")]
-    return agg.count_by_key(union_all(regions), ["region"], "readings")
+    """Three regional tables (by longitude) kept whole, then rows per region.
+
+    The regions are disjoint slices of one table, so the union of the three is a single
+    projection that tags each reading with its region; rows of no region drop out.
+    """
+    r = weather_readings(spark, data_dir).withColumn("region", region_of()).where(F.col("region").isNotNull())
+    return agg.count_by_key(r, ["region"], "readings")
 
 
 REGIONAL_UNION_COUNTS_SQL = f"""WITH {READINGS_SQL}
@@ -379,8 +385,8 @@ def yearly_merge_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the six yearly tables of deduped readings, in year order, into a new empty table."""
     out = work_dir(spark, "yearly_merge_sequence")
     table = LakeTable.create_empty(spark, _unique_name("readings"), out, READING_SCHEMA)
-    sources = yearly_tables(deduped_readings(spark, data_dir))
-    table.replace(merge_sequence(table.read(), sources, READING_KEY))
+    ranked = yearly_tables(deduped_readings(spark, data_dir)).withColumn("_rank", F.col("year").cast("int")).drop("year")
+    table.replace(merge_ranked(table.read(), ranked, READING_KEY, "_rank"))
     return table.read()
 
 

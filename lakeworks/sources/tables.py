@@ -9,6 +9,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work at least one partition per core.
+
+    A large table arrives in many files and row groups and is already split that way, so it
+    is returned unchanged.  A table stored as one file with one row group would make a single
+    task decode, flatten or parse every row; it is spread round-robin over the cores first
+    (a cheap shuffle of a small input).  Deciding this only plans the scan, it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read one raw table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
