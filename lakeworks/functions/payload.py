@@ -86,10 +86,5 @@ def decode_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     one_or_none = F.when(reading_is_valid(v), F.array(F.struct(*fields)))
     return (
         df.select(*keep, parse_payload(value).alias(payload_col))
-        .select(*keep, F.inline_outer(F.coalesce(one_or_none, F.array().cast(f"array<struct<{_ddl(with_generated_time)}>>"))))
+        .select(*keep, F.inline(one_or_none))
     )
-
-
-def _ddl(with_generated_time: bool) -> str:
-    base = "latitude: double, longitude: double, time: string, temperature_2m: double"
-    return base + (", generated_time: string" if with_generated_time else "")

@@ -171,17 +171,18 @@ ForeachBatch = Callable[[DataFrame, int], None]
 
 
 def merge_jdbc_each_batch(stream: DataFrame, url: str, target: str, staging: str, keys: Sequence[str],
-                          checkpoint: str, props: dict[str, str] | None = None,
+                          order: Sequence[str], checkpoint: str, props: dict[str, str] | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Upsert every micro-batch into a database table through a staging table (one per batch).
+    """Upsert every micro-batch into a database table through a staging table.
 
-    Each batch is first reduced to one row per key (the stream's latest), so a retried batch
-    merges the same rows again and leaves the same table.
+    Each batch is first reduced to its latest row per key (greatest in ``order``), so a
+    retried batch merges the same rows again and leaves the same table.
     """
+    from lakeworks.operators.merge import unique_source
     from lakeworks.sources.jdbc import merge_jdbc
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_jdbc(batch.sparkSession, batch.dropDuplicates(list(keys)), url, target, staging, keys, props).count()
+        merge_jdbc(batch.sparkSession, unique_source(batch, keys, order), url, target, staging, keys, props).count()
 
     w = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, trigger).start()
