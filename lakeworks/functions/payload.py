@@ -88,3 +88,39 @@ def decode_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
         df.select(*keep, parse_payload(value).alias(payload_col))
         .select(*keep, F.inline(one_or_none))
     )
+
+
+def json_extract(df: DataFrame, col: str, paths: dict[str, tuple[str, str]]) -> DataFrame:
+    """Scalars by JSON path from a text column: ``{output: (path, type)}``.
+
+    The text is parsed once; a value of the wrong JSON type, or one that does not fit the
+    requested type, is null.
+    """
+    v = F.col("_json")
+    out = {}
+    for name, (path, kind) in paths.items():
+        if kind == "string":
+            out[name] = string_at(v, path)
+        elif kind in ("int", "bigint", "smallint", "tinyint"):
+            out[name] = integer_at(v, path, kind)
+        else:
+            out[name] = number_at(v, path, kind)
+    return df.withColumn("_json", F.try_parse_json(F.col(col))).withColumns(out).drop("_json")
+
+
+def json_array_rows(df: DataFrame, col: str, keep: tuple[str, ...], fields: dict[str, tuple[str, str]],
+                    index: str = "idx") -> DataFrame:
+    """One row per element of a JSON array held in text, with its 0-based position and typed fields."""
+    parsed = df.select(*keep, F.try_parse_json(F.col(col)).alias("_doc"))
+    arrays = parsed.where(F.schema_of_variant("_doc").startswith("ARRAY"))
+    elems = arrays.select(*keep, F.posexplode(F.variant_get("_doc", "$", "array<variant>")).alias(index, "_e"))
+    e = F.col("_e")
+    out = []
+    for name, (path, kind) in fields.items():
+        if kind == "string":
+            out.append(string_at(e, path).alias(name))
+        elif kind in ("int", "bigint"):
+            out.append(integer_at(e, path, kind).alias(name))
+        else:
+            out.append(number_at(e, path, kind).alias(name))
+    return elems.where(F.schema_of_variant(e).startswith("OBJECT")).select(*keep, F.col(index).cast("int").alias(index), *out)

@@ -60,3 +60,25 @@ def join_lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[str], cols: Seq
     """
     one_per_key = dim.groupBy(*keys).agg(*[F.first(c).alias(c) for c in cols])
     return facts.join(one_per_key, on=list(keys), how="left")
+
+
+def limit_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` rows (only the count is defined)."""
+    return df.limit(n)
+
+
+def sql_query(spark, sql: str, views: dict[str, DataFrame]) -> DataFrame:
+    """Spark SQL over DataFrames registered under the given view names."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def format_columns(df: DataFrame, name: str, template: str, cols: Sequence[str]) -> DataFrame:
+    """Add a text column built from a ``printf``-style template, e.g. a request URL."""
+    return df.withColumn(name, F.format_string(template, *[F.col(c) for c in cols]))
+
+
+def join_key(df: DataFrame, name: str, cols: Sequence[str], sep: str = ":") -> DataFrame:
+    """Add a composite text key such as ``lat:lng:year:month``."""
+    return df.withColumn(name, F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]))

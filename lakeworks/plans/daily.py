@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.payload import integer_at, number_at, string_at
+from lakeworks.functions.payload import json_array_rows
 from lakeworks.functions.timeparts import date_parts
 from lakeworks.operators import aggregate as agg
 from lakeworks.operators.merge import delete_where
@@ -24,19 +24,14 @@ from lakeworks.sources.tables import read_table
 DAILY_FIELDS = ["awnd", "date", "prcp", "snow", "snwd", "tmax", "tmin"]
 
 
+DAILY_TYPES = {"awnd": ("$.awnd", "double"), "date": ("$.date", "string"), "prcp": ("$.prcp", "double"),
+               "snow": ("$.snow", "double"), "snwd": ("$.snwd", "double"), "tmax": ("$.tmax", "bigint"),
+               "tmin": ("$.tmin", "bigint")}
+
+
 def explode_daily(files: DataFrame, keep: tuple[str, ...] = ("station_id", "file_name")) -> DataFrame:
     """One row per object element of each file's JSON array, with its 0-based ``idx``."""
-    parsed = files.select(*keep, F.try_parse_json("body").alias("_doc"))
-    arrays = parsed.where(F.schema_of_variant("_doc").startswith("ARRAY"))
-    elems = arrays.select(*keep, F.posexplode(F.variant_get("_doc", "$", "array<variant>")).alias("idx", "_e"))
-    e = F.col("_e")
-    objects = elems.where(F.schema_of_variant(e).startswith("OBJECT"))
-    return objects.select(
-        *keep, F.col("idx").cast("int").alias("idx"),
-        number_at(e, "$.awnd").alias("awnd"), string_at(e, "$.date").alias("date"),
-        number_at(e, "$.prcp").alias("prcp"), number_at(e, "$.snow").alias("snow"),
-        number_at(e, "$.snwd").alias("snwd"), integer_at(e, "$.tmax").alias("tmax"),
-        integer_at(e, "$.tmin").alias("tmin"))
+    return json_array_rows(files, "body", keep, DAILY_TYPES)
 
 
 def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
