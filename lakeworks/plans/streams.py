@@ -217,6 +217,17 @@ def publish_reading_events(spark: SparkSession, data_dir: str, generated_time: s
     return sent.select(F.from_json(F.col("value").cast("string"), EVENT_SCHEMA).alias("m")).select("m.*")
 
 
+def extremes_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running-extremes changelog produced by a stateful stream over the message log."""
+    from lakeworks.streaming.changelog import stream_extremes_changelog
+
+    root, ckpt = _paths(spark, "extremes_changelog_stream")
+    readings = J.decoded(reading_stream(spark, data_dir), keep=MESSAGE_ORDER)
+    rows = stream_extremes_changelog(readings, J.SITE_KEY, list(MESSAGE_ORDER), "temperature_2m")
+    J.run_to_end(J.land(rows, f"{root}/out", ckpt))
+    return spark.read.parquet(f"{root}/out")
+
+
 def extremes_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of each site's running maximum and minimum over the message log."""
     readings = feed_readings(spark, data_dir, keep=MESSAGE_ORDER).where(F.col("temperature_2m").isNotNull())
@@ -306,9 +317,11 @@ SELECT latitude, longitude, CAST(2 * k AS BIGINT) AS seq, '-U' AS op, prev_max A
 UNION ALL
 SELECT latitude, longitude, CAST(2 * k + 1 AS BIGINT) AS seq, '+U' AS op, run_max AS maxim, run_min AS minim FROM numbered WHERE rn > 1"""
 
+EXTREMES_CHANGELOG_STREAM_SQL = EXTREMES_CHANGELOG_SQL
+
 QUERIES = [
     "feed_land_parquet", "feed_land_json", "feed_land_lake_table", "feed_monthly_stats_stream",
     "feed_running_extremes", "tumbling_week_counts", "tumbling_two_day_extremes", "feed_append_warehouse",
     "feed_fan_out", "feed_stream_merge", "feed_site_lookup_join", "mapped_decimal_ingest",
-    "publish_reading_events", "extremes_changelog",
+    "publish_reading_events", "extremes_changelog", "extremes_changelog_stream",
 ]
