@@ -29,9 +29,16 @@ WAREHOUSE_SCHEMA = ("latitude double, longitude double, year string, month strin
                     "temperature_c double, temperature_f double")
 
 
-def reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log of ``data_dir`` as a stream from the earliest message."""
-    return feed_stream(spark, data_dir, glob=FEED_FILE, max_files_per_trigger=max_files_per_trigger)
+def reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                   spread: bool = True) -> DataFrame:
+    """The message log of ``data_dir`` as a stream from the earliest message.
+
+    A file log is read one task per file, and the log here is a single file; ``spread``
+    deals each micro-batch round-robin over the cores before decoding.  A broker source is
+    already split by topic partition and needs no spreading.
+    """
+    stream = feed_stream(spark, data_dir, glob=FEED_FILE, max_files_per_trigger=max_files_per_trigger)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
 def _paths(spark: SparkSession, job: str) -> tuple[str, str]:

@@ -158,13 +158,15 @@ def mapped(stream: DataFrame, mapping: Sequence[tuple[str, str, str]], value: st
     """Valid reading messages projected by a ``(column, JSON path, type)`` mapping.
 
     Values are taken from the parsed payload with their exact JSON number text, so a decimal
-    type keeps every digit the producer wrote.
+    type keeps every digit the producer wrote.  As in :func:`decode_readings`, the payload is
+    parsed once and the projection is a zero-or-one-row generator.
     """
     from lakeworks.functions.payload import parse_payload, reading_is_valid
 
     v = F.col("_payload")
-    parsed = stream.select(parse_payload(value).alias("_payload")).where(reading_is_valid(v))
-    return parsed.select(*[F.try_variant_get(v, path, typ).alias(name) for name, path, typ in mapping])
+    fields = F.struct(*[F.try_variant_get(v, path, typ).alias(name) for name, path, typ in mapping])
+    parsed = stream.select(parse_payload(value).alias("_payload"))
+    return parsed.select(F.inline(F.when(reading_is_valid(v), F.array(fields))))
 
 
 ForeachBatch = Callable[[DataFrame, int], None]
