@@ -239,9 +239,47 @@ SELECT 'readings' AS leftDatasetName, 'readings_log' AS rightDatasetName, 'tempe
 FROM cells"""
 
 
+def feed_monthly_stats_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count, min and max per site over the latest reading of each site-hour, so resent
+    and corrected messages are counted once, with their final value."""
+    return agg.monthly_stats(latest_readings(spark, data_dir), SITE_KEY)
+
+
+FEED_MONTHLY_STATS_LATEST_SQL = "WITH " + LATEST_SQL + """
+SELECT latitude, longitude, substr(time, 1, 4) AS year, substr(time, 6, 2) AS month,
+       count(temperature_2m) AS measurements, min(temperature_2m) AS min_temp, max(temperature_2m) AS max_temp
+FROM latest GROUP BY ALL"""
+
+LATE_AFTER_SECONDS = 3600
+
+
+def feed_late_arrivals(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Delivery delay per site and month of reading time: messages, messages that reached the
+    broker more than ``late_after`` seconds after their reading hour, and the longest delay in
+    hours.  Readings whose time does not parse count as messages but not as late."""
+    from lakeworks.functions.timeparts import reading_timestamp
+
+    r = feed_readings(spark, data_dir, keep=("timestamp",))
+    delay = (F.unix_micros("timestamp") - F.unix_micros(reading_timestamp("time"))) / 1e6
+    return (r.groupBy(*SITE_KEY, year_of("time").alias("year"), month_of("time").alias("month"))
+             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(delay > late_after).alias("late_messages"),
+                  F.max(delay / 3600.0).alias("max_delay_hours")))
+
+
+FEED_LATE_ARRIVALS_SQL = "WITH " + FEED_SQL + """,
+timed AS (
+  SELECT *, epoch(CAST("timestamp" AS TIMESTAMP)) - epoch(
+           CASE WHEN regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}')
+                THEN try_strptime(time, '%Y-%m-%dT%H:%M') END) AS delay
+  FROM feed)
+SELECT latitude, longitude, substr(time, 1, 4) AS year, substr(time, 6, 2) AS month, count(*) AS messages,
+       count(*) FILTER (WHERE delay > 3600) AS late_messages, max(delay / 3600.0) AS max_delay_hours
+FROM timed GROUP BY ALL"""
+
+
 QUERIES = [
     "feed_row_count", "feed_readings_per_year", "feed_latest_by_key", "find_repeated_readings",
     "top_feed_readings", "hot_months_2022", "cold_months_2022", "hours_above_threshold",
     "feed_offset_range_read", "reconcile_copy_counts", "dataset_diff_cells", "dataset_diff_summary",
-    "feed_monthly_summary_files",
+    "feed_monthly_summary_files", "feed_monthly_stats_latest", "feed_late_arrivals",
 ]

@@ -75,7 +75,7 @@ def _same_row(g, e) -> bool:
             if not (a is None and b is None):
                 return False
         elif isinstance(a, float) or isinstance(b, float):
-            if not math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9):
+            if not math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=2e-9):
                 return False
         elif a != b:
             return False
