@@ -10,17 +10,16 @@ The session comes from ``spark-submit`` when there is one, else a local session;
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
-from lakeworks.plans import daily, feed, film, people, streams, weather
-
-MODULES = (weather, feed, daily, film, people, streams)
-
 
 def jobs() -> dict:
-    return {name: getattr(m, name) for m in MODULES for name in m.QUERIES}
+    from lakeworks.plans import daily, feed, film, people, streams, weather
+
+    return {name: getattr(m, name) for m in (weather, feed, daily, film, people, streams) for name in m.QUERIES}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -51,4 +50,6 @@ def main(argv: list[str] | None = None) -> int:
 
 
 if __name__ == "__main__":
+    # launched as a file by spark-submit: make the package importable
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     sys.exit(main())
