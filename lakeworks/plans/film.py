@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators import shred as S
 from lakeworks.operators.privacy import fake_user_profiles as make_user_profiles
 from lakeworks.operators.relational import table_census
-from lakeworks.session import work_dir
+from lakeworks.session import run_jobs, work_dir
 from lakeworks.sinks.files import sink_parquet
 from lakeworks.sources.lake import ensure_database
 from lakeworks.sources.tables import read_table
@@ -289,10 +289,9 @@ def film_catalog_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "film_catalog_shred")
     meta_d, credits_d, keywords_d = decode_raw(spark, meta, credits, keywords, f"{out}/_decoded")
     tables = build_catalog(meta_d, ratings, credits_d, keywords_d, decoded=True)
-    for name, df in tables.items():
-        sink_parquet(df, f"{out}/{name}")
-    sink_parquet(catalog_rejects(meta_d, credits_d, keywords_d), f"{out}/rejects")
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in [*tables, "rejects"]}
+    tables["rejects"] = catalog_rejects(meta_d, credits_d, keywords_d)
+    run_jobs([lambda n=name, df=df: sink_parquet(df, f"{out}/{n}") for name, df in tables.items()])
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
     return table_census(written)
 
 
@@ -303,14 +302,16 @@ def film_bulk_load_census(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "film_bulk_load_census")
     meta_d, credits_d, keywords_d = decode_raw(spark, meta, credits, keywords, f"{out}/_decoded")
     tables = build_catalog(meta_d, ratings, credits_d, keywords_d, decoded=True)
-    for name, df in tables.items():
-        sink_parquet(df, f"{out}/files/{name}")
+    run_jobs([lambda n=name, df=df: sink_parquet(df, f"{out}/files/{n}") for name, df in tables.items()])
     db = f"film_{uuid.uuid4().hex[:10]}"
     ensure_database(spark, db, f"{out}/warehouse")
-    for name, schema in TABLE_SCHEMAS.items():
+
+    def reload(name: str, schema: str) -> None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.`{name}` ({schema}) USING parquet")
         spark.sql(f"TRUNCATE TABLE {db}.`{name}`")
         bulk_load(spark, f"{db}.`{name}`", f"{out}/files/{name}")
+
+    run_jobs([lambda n=name, s=schema: reload(n, s) for name, schema in TABLE_SCHEMAS.items()])
     return table_census({name: spark.table(f"{db}.`{name}`") for name in TABLE_SCHEMAS})
 
 
@@ -320,12 +321,9 @@ def bulk_load(spark: SparkSession, table: str, path: str) -> None:
     ``insertInto`` matches columns by position and, under the ANSI store assignment policy,
     fails on any value that does not fit its column instead of nulling it.
     """
-    with_ansi = spark.conf.get("spark.sql.storeAssignmentPolicy", "ANSI")
-    spark.conf.set("spark.sql.storeAssignmentPolicy", "ANSI")
-    try:
-        spark.read.parquet(path).write.insertInto(table)
-    finally:
-        spark.conf.set("spark.sql.storeAssignmentPolicy", with_ansi)
+    if spark.conf.get("spark.sql.storeAssignmentPolicy", "ANSI").upper() != "ANSI":
+        raise ValueError("bulk loads need spark.sql.storeAssignmentPolicy=ANSI so that no bad value is silently nulled")
+    spark.read.parquet(path).write.insertInto(table)
 
 
 # --------------------------------------------------------------------------- named jobs

@@ -161,7 +161,7 @@ def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         J.merge_each_batch(J.tumbling_extremes(J.decoded(reading_stream(spark, data_dir), with_generated_time=True),
                                                "2 days"), agg_table, WINDOW_KEY, f"{root}/_checkpoint_two_day"),
     ]
-    for q in queries:
+    for q in queries:  # the three routes run side by side; wait for each to drain
         J.run_to_end(q)
     return spark.read.schema(WAREHOUSE_SCHEMA).parquet(f"{root}/projection")
 

@@ -78,3 +78,16 @@ def checkpoint_dir_ready(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/_checkpoints")
+
+
+def run_jobs(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions (zero-argument callables) from driver threads at once.
+
+    Small jobs then share the cluster instead of queueing one after another; each still runs
+    as an ordinary Spark job with its own stages and retries.  The first failure is re-raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
