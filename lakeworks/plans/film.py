@@ -86,8 +86,8 @@ def movies_table(meta: DataFrame) -> DataFrame:
 
 
 def ratings_table(ratings: DataFrame) -> DataFrame:
-    return ratings.select(F.col("userId").cast("int").alias("user_id"), F.col("movieId").cast("int").alias("movie_id"),
-                          "rating")
+    return ratings.select(F.col("userId").try_cast("int").alias("user_id"),
+                          F.col("movieId").try_cast("int").alias("movie_id"), "rating")
 
 
 # --------------------------------------------------------------------------- shredded tables
@@ -200,7 +200,7 @@ def crew_table(credits: DataFrame, decoded: bool = False) -> DataFrame:
 
 def users_table(ratings: DataFrame, seed: int = USERS_SEED) -> DataFrame:
     """A made-up profile for every distinct rating user."""
-    return make_user_profiles(ratings.select(F.col("userId").cast("int").alias("user_id")), "user_id", seed)
+    return make_user_profiles(ratings.select(F.col("userId").try_cast("int").alias("user_id")), "user_id", seed)
 
 
 # --------------------------------------------------------------------------- whole catalogue

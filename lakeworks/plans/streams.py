@@ -110,13 +110,17 @@ def feed_running_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_KEY = ["latitude", "longitude", "year", "window_start"]
 
 
-def tumbling_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings per site, year and 7-day window of reading time; late messages still count."""
+def tumbling_week_counts(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
+    """Readings per site, year and 7-day window of reading time; late messages still count.
+
+    Without a ``watermark`` every window stays open (state grows with the windows); with one,
+    windows older than the delay are finalised and evicted, and later messages are dropped.
+    """
     root, ckpt = _paths(spark, "tumbling_week_counts")
     table = LakeTable.create_empty(spark, f"week_counts_{uuid.uuid4().hex[:10]}", f"{root}/table",
                                    "latitude double, longitude double, year string, window_start timestamp, "
                                    "window_end timestamp, readings bigint")
-    counts = J.tumbling_counts(J.decoded(reading_stream(spark, data_dir)), "7 days")
+    counts = J.tumbling_counts(J.decoded(reading_stream(spark, data_dir)), "7 days", watermark)
     J.run_to_end(J.merge_each_batch(counts, table, WINDOW_KEY, ckpt))
     return table.read()
 
@@ -125,11 +129,15 @@ TWO_DAY_SCHEMA = ("latitude double, longitude double, year string, window_start
                   "maxc double, maxf double, minc double, minf double")
 
 
-def tumbling_two_day_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Min and max in both units per site, year and 2-day window of generation time."""
+def tumbling_two_day_extremes(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
+    """Min and max in both units per site, year and 2-day window of generation time.
+
+    ``watermark`` as in :func:`tumbling_week_counts`.
+    """
     root, ckpt = _paths(spark, "tumbling_two_day_extremes")
     table = LakeTable.create_empty(spark, f"two_day_{uuid.uuid4().hex[:10]}", f"{root}/table", TWO_DAY_SCHEMA)
-    ext = J.tumbling_extremes(J.decoded(reading_stream(spark, data_dir), with_generated_time=True), "2 days")
+    ext = J.tumbling_extremes(J.decoded(reading_stream(spark, data_dir), with_generated_time=True), "2 days",
+                              watermark)
     J.run_to_end(J.merge_each_batch(ext, table, WINDOW_KEY, ckpt))
     return table.read()
 

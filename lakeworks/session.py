@@ -43,6 +43,29 @@ def local_session(cores: int | str = "*", app: str = "lakeworks", shuffle_partit
     return spark
 
 
+def cluster_settings(shuffle_partitions: int = 4000, advisory_partition_mb: int = 256) -> dict[str, str]:
+    """Settings these jobs are designed for on a large cluster.
+
+    Adaptive execution sizes shuffles at run time (coalescing small partitions toward the
+    advisory size and splitting skewed ones), converts a join to a broadcast only when the
+    measured side is under the threshold, and the initial shuffle partition count is sized for
+    roughly ``advisory_partition_mb`` per partition at the largest shuffle.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.storeAssignmentPolicy": "ANSI",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -44,3 +44,24 @@ def test_landing_twice_from_one_checkpoint_keeps_one_copy(spark, sf001, tmp_path
         J.run_to_end(J.land(J.with_parts(J.decoded(stream)), out, ckpt))
     assert spark.read.parquet(out).count() == feed_readings(spark, sf001).count()
     assert spark.read.parquet(out).where(F.col("hour").rlike("^[0-9]{2}:[0-9]{2}$")).count() > 0
+
+
+def test_stream_merge_does_not_depend_on_batch_order(spark, sf001, tmp_path):
+    from lakeworks.operators.series import latest_by_key
+    from lakeworks.sources.feed import MESSAGE_ORDER
+    from lakeworks.sources.lake import LakeTable
+
+    feed = spark.read.parquet(os.path.join(sf001, "reading_feed.parquet"))
+    log = str(tmp_path / "log")
+    # newest messages first: later batches bring older messages for the same keys
+    feed.orderBy(F.col("timestamp").desc()).coalesce(1).write.option("maxRecordsPerFile", 400).parquet(log)
+    empty = ("latitude double, longitude double, time string, temperature_2m double, timestamp timestamp, "
+             "partition int, offset bigint")
+    table = LakeTable.create_empty(spark, "stream_merge_order_test", str(tmp_path / "t"), empty)
+    stream = J.decoded(feed_stream(spark, log, max_files_per_trigger=1), keep=MESSAGE_ORDER)
+    J.run_to_end(J.latest_wins_each_batch(stream, table, J.READING_KEY, ["temperature_2m"], list(MESSAGE_ORDER),
+                                          str(tmp_path / "ckpt")))
+    expected = latest_by_key(feed_readings(spark, sf001, keep=MESSAGE_ORDER), J.READING_KEY, ["temperature_2m"],
+                             list(MESSAGE_ORDER))
+    got = table.read().select(*J.READING_COLS)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
