@@ -94,3 +94,14 @@ def distinct_sorted(df: DataFrame, expr: Column, name: str) -> DataFrame:
 def find_duplicates(df: DataFrame, keys: Sequence[str], name: str = "copies") -> DataFrame:
     """Keys carried by two or more rows, with their row count."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+
+
+def calendar_extremes(df: DataFrame, date: str, low: str, high: str,
+                      names: tuple[str, str] = ("min_tmin", "max_tmax")) -> DataFrame:
+    """Lowest ``low`` and highest ``high`` per integer calendar year and month of a ``yyyy-MM-dd`` text.
+
+    Dates that do not parse share one group with null year and month.
+    """
+    d = F.try_to_date(F.col(date), "yyyy-MM-dd")
+    return (df.groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
+              .agg(F.min(low).alias(names[0]), F.max(high).alias(names[1])))

@@ -82,3 +82,27 @@ def format_columns(df: DataFrame, name: str, template: str, cols: Sequence[str])
 def join_key(df: DataFrame, name: str, cols: Sequence[str], sep: str = ":") -> DataFrame:
     """Add a composite text key such as ``lat:lng:year:month``."""
     return df.withColumn(name, F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]))
+
+
+def project_nested(df: DataFrame, paths: dict[str, str | tuple[str, str]]) -> DataFrame:
+    """Lift nested values to columns: ``{output: "struct.field"}`` or ``{output: (map_column, key)}``.
+
+    A missing map key gives null (``try_element_at``); struct paths are pruned at the scan.
+    """
+    cols = []
+    for name, path in paths.items():
+        if isinstance(path, tuple):
+            cols.append(F.try_element_at(F.col(path[0]), F.lit(path[1])).alias(name))
+        else:
+            cols.append(F.col(path).alias(name))
+    return df.select(*cols)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Lenient casts: a value that does not fit its new type becomes null instead of failing."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def filter_where(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows where the predicate (a column or SQL text) is true."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)

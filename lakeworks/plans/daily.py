@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.payload import json_array_rows
-from lakeworks.functions.timeparts import date_parts
 from lakeworks.operators import aggregate as agg
 from lakeworks.operators.merge import delete_where
 from lakeworks.session import work_dir
@@ -86,8 +85,7 @@ DAILY_GLOBAL_EXTREMES_SQL = ("WITH " + DAILY_SQL + " SELECT min(date) AS first_d
 
 def daily_calendar_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest minimum and highest maximum per integer calendar year and month."""
-    d = date_parts(daily_rows(spark, data_dir), "date").drop("date")
-    return d.groupBy("year", "month").agg(F.min("tmin").alias("min_tmin"), F.max("tmax").alias("max_tmax"))
+    return agg.calendar_extremes(daily_rows(spark, data_dir), "date", "tmin", "tmax")
 
 
 DAILY_CALENDAR_EXTREMES_SQL = "WITH " + DAILY_SQL + """

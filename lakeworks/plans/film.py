@@ -18,7 +18,7 @@ from lakeworks.operators.privacy import fake_user_profiles as make_user_profiles
 from lakeworks.operators.relational import table_census
 from lakeworks.session import run_jobs, work_dir
 from lakeworks.sinks.files import sink_parquet
-from lakeworks.sources.lake import ensure_database
+from lakeworks.sources.lake import ensure_database, truncate_reload
 from lakeworks.sources.tables import read_table
 
 MOVIES_SCHEMA = (
@@ -305,27 +305,10 @@ def film_bulk_load_census(spark: SparkSession, data_dir: str) -> DataFrame:
     run_jobs([lambda n=name, df=df: sink_parquet(df, f"{out}/files/{n}") for name, df in tables.items()])
     db = f"film_{uuid.uuid4().hex[:10]}"
     ensure_database(spark, db, f"{out}/warehouse")
-
-    def reload(name: str, schema: str) -> None:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.`{name}` ({schema}) USING parquet")
-        spark.sql(f"TRUNCATE TABLE {db}.`{name}`")
-        bulk_load(spark, f"{db}.`{name}`", f"{out}/files/{name}")
-
-    run_jobs([lambda n=name, s=schema: reload(n, s) for name, schema in TABLE_SCHEMAS.items()])
+    truncate_reload(spark, {f"{db}.`{name}`": (schema, f"{out}/files/{name}") for name, schema in TABLE_SCHEMAS.items()})
     return table_census({name: spark.table(f"{db}.`{name}`") for name in TABLE_SCHEMAS})
 
 
-def bulk_load(spark: SparkSession, table: str, path: str) -> None:
-    """Append a Parquet folder to ``table`` by column position.
-
-    ``insertInto`` matches columns by position and, under the ANSI store assignment policy,
-    fails on any value that does not fit its column instead of nulling it.
-    """
-    if spark.conf.get("spark.sql.storeAssignmentPolicy", "ANSI").upper() != "ANSI":
-        raise ValueError("bulk loads need spark.sql.storeAssignmentPolicy=ANSI so that no bad value is silently nulled")
-    spark.read.parquet(path).write.insertInto(table)
-
-
 # --------------------------------------------------------------------------- named jobs
 
 def _write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:

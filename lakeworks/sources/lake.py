@@ -32,6 +32,46 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return spark.table(name)
 
 
+def managed_table(spark: SparkSession, name: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Create a typed catalog table if it is absent and return it."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {fmt}")
+    return spark.table(name)
+
+
+def list_tables(spark: SparkSession, database: str) -> list[str]:
+    return [t.name for t in spark.catalog.listTables(database)]
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def bulk_load(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
+    """Append a folder to ``table`` by column position, tolerating no bad value.
+
+    ``insertInto`` matches columns by position; under the ANSI store assignment policy a value
+    that does not fit its column fails the load instead of being nulled.
+    """
+    if spark.conf.get("spark.sql.storeAssignmentPolicy", "ANSI").upper() != "ANSI":
+        raise ValueError("bulk loads need spark.sql.storeAssignmentPolicy=ANSI so that no bad value is silently nulled")
+    spark.read.format(fmt).load(path).write.insertInto(table)
+
+
+def truncate_reload(spark: SparkSession, manifest: dict[str, tuple[str, str]], parallel: int = 8) -> None:
+    """For every ``table: (schema, path)``: create it if absent, empty it, load it by position.
+
+    The tables are independent, so their loads run side by side.
+    """
+    from lakeworks.session import run_jobs
+
+    def reload(table: str, schema: str, path: str) -> None:
+        managed_table(spark, table, schema)
+        spark.sql(f"TRUNCATE TABLE {table}")
+        bulk_load(spark, table, path)
+
+    run_jobs([lambda t=t, s=s, p=p: reload(t, s, p) for t, (s, p) in manifest.items()], max_workers=parallel)
+
+
 class LakeTable:
     """A named table whose snapshot can be replaced, merged into and deleted from."""
 
