@@ -19,7 +19,7 @@ from lakeworks.plans.weather import HOT_SITE, READING_SCHEMA, READINGS_SQL, dedu
 from lakeworks.session import work_dir
 from lakeworks.sinks.log import publish_messages, reading_event_json
 from lakeworks.sources.feed import MESSAGE_ORDER, feed_readings, feed_stream
-from lakeworks.sources.lake import LakeTable
+from lakeworks.sources.lake import LakeTable, layout_key
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import jobs as J
 
@@ -182,12 +182,15 @@ def feed_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root, ckpt = _paths(spark, "feed_stream_merge")
     order = ["_rank", *MESSAGE_ORDER]
+    month = layout_key(F.substring("time", 1, 7), "m").alias("month")
     initial = deduped_readings(spark, data_dir).select(
         *J.READING_COLS, F.lit(0).alias("_rank"), F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"))
-    table = LakeTable.create(spark, f"stream_merge_{uuid.uuid4().hex[:10]}", f"{root}/table", initial)
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), month)
+    table = LakeTable.create(spark, f"stream_merge_{uuid.uuid4().hex[:10]}", f"{root}/table", initial,
+                             partition_by="month")
     for _ in range(2):
-        batch = J.decoded(reading_stream(spark, data_dir), keep=MESSAGE_ORDER).withColumn("_rank", F.lit(1))
+        batch = J.decoded(reading_stream(spark, data_dir), keep=MESSAGE_ORDER) \
+                 .withColumn("_rank", F.lit(1)).withColumn("month", month)
         J.run_to_end(J.latest_wins_each_batch(batch, table, J.READING_KEY, ["temperature_2m"], order, ckpt))
     return table.read().select(*J.READING_COLS)
 

@@ -15,10 +15,10 @@ from lakeworks.functions.units import natural_log
 from lakeworks.operators import aggregate as agg
 from lakeworks.operators.relational import join_lookup, lookup_points
 from lakeworks.operators.series import flatten_series, latest_by_key
-from lakeworks.operators.merge import merge_metrics, merge_ranked
+from lakeworks.operators.merge import merge_metrics
 from lakeworks.session import work_dir
 from lakeworks.sinks.files import copy_dataset, mapping_schema, sink_json, sink_orc, sink_parquet
-from lakeworks.sources.lake import LakeTable, ensure_database, external_table
+from lakeworks.sources.lake import LakeTable, ensure_database, external_table, layout_key
 from lakeworks.sources.tables import read_table
 
 READING_SCHEMA = "latitude double, longitude double, time string, temperature_2m double"
@@ -349,11 +349,14 @@ def doubled_2019_batch(target: DataFrame) -> DataFrame:
 
 
 def merge_doubled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the deduped readings as a mutable table, merge the doubled batch into it, read it back."""
+    """Write the deduped readings as a mutable table partitioned by year, merge the doubled batch
+    into it (rewriting only the 2019 partition and adding 2009), and read the whole table back."""
     out = work_dir(spark, "merge_doubled_readings")
-    table = LakeTable.create(spark, _unique_name("readings"), out, deduped_readings(spark, data_dir))
-    table.merge(doubled_2019_batch(table.read()), READING_KEY, update_cols=["temperature_2m"])
-    return table.read()
+    target = deduped_readings(spark, data_dir).withColumn("year", layout_key(year_of("time"), "y"))
+    table = LakeTable.create(spark, _unique_name("readings"), out, target, partition_by="year")
+    batch = doubled_2019_batch(table.read()).withColumn("year", layout_key(year_of("time"), "y"))
+    table.merge(batch, READING_KEY, update_cols=["temperature_2m"])
+    return table.read().select(*READING_COLS)
 
 
 MERGE_DOUBLED_READINGS_SQL = DEDUPED_READINGS_SQL + """,
@@ -384,10 +387,12 @@ FROM src s LEFT JOIN deduped t ON t.latitude = s.latitude AND t.longitude = s.lo
 def yearly_merge_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the six yearly tables of deduped readings, in year order, into a new empty table."""
     out = work_dir(spark, "yearly_merge_sequence")
-    table = LakeTable.create_empty(spark, _unique_name("readings"), out, READING_SCHEMA)
-    ranked = yearly_tables(deduped_readings(spark, data_dir)).withColumn("_rank", F.col("year").cast("int")).drop("year")
-    table.replace(merge_ranked(table.read(), ranked, READING_KEY, "_rank"))
-    return table.read()
+    table = LakeTable.create_empty(spark, _unique_name("readings"), out, READING_SCHEMA + ", year string",
+                                   partition_by="year")
+    ranked = yearly_tables(deduped_readings(spark, data_dir)).withColumn("_rank", F.col("year").cast("int")) \
+        .withColumn("year", layout_key(F.col("year"), "y"))
+    table.merge(ranked, READING_KEY, order=["_rank"])
+    return table.read().select(*READING_COLS)
 
 
 YEARLY_MERGE_SEQUENCE_SQL = DEDUPED_READINGS_SQL + """

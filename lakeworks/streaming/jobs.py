@@ -100,12 +100,11 @@ def latest_wins_each_batch(stream: DataFrame, table: LakeTable, keys: Sequence[s
 
     The table carries the order columns of the row it holds, and every batch is folded in with
     the same ``max_by`` rule, so the result does not depend on how the stream was cut into
-    batches, on the order batches arrive in, or on retries.
+    batches, on the order batches arrive in, or on retries.  On a partitioned table only the
+    partitions a batch touches are rewritten.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        both = current.unionByName(batch.select(*keys, *values, *order))
-        table.replace(latest_by_key(both, keys, [*values, *order], order))
+        table.fold_latest(batch, keys, values, order)
 
     w = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, trigger).start()

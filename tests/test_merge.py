@@ -62,3 +62,18 @@ def test_lake_table_merge_and_delete_replace_the_snapshot(spark, tmp_path):
     assert _rows(table.read()) == [("a", 1.0, "x"), ("b", 5.0, "y"), ("c", 6.0, "z")]
     table.delete("k = 'a'")
     assert _rows(table.read()) == [("b", 5.0, "y"), ("c", 6.0, "z")]
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark, tmp_path):
+    schema = "k string, v double, p string"
+    base = spark.createDataFrame([("a", 1.0, "y2019"), ("b", 2.0, "y2020"), ("c", 3.0, "y2019")], schema)
+    table = LakeTable.create(spark, "partitioned_merge_test", str(tmp_path / "t"), base, partition_by="p")
+    before = {r[0] for r in spark.sql("SHOW PARTITIONS partitioned_merge_test").collect()}
+    table.merge(spark.createDataFrame([("a", 9.0, "y2019"), ("d", 4.0, "y2009")], schema), ["k"], update_cols=["v"])
+    assert _rows(table.read()) == [("a", 9.0, "y2019"), ("b", 2.0, "y2020"), ("c", 3.0, "y2019"), ("d", 4.0, "y2009")]
+    plan = table.read().where("p = 'y2020'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    table.delete("p = 'y2019'")
+    assert _rows(table.read()) == [("b", 2.0, "y2020"), ("d", 4.0, "y2009")]
+    after = {r[0] for r in spark.sql("SHOW PARTITIONS partitioned_merge_test").collect()}
+    assert before == {"p=y2019", "p=y2020"} and after == {"p=y2020", "p=y2009"}
