@@ -17,7 +17,7 @@ from lakeworks.operators import aggregate as agg
 from lakeworks.operators.merge import delete_where
 from lakeworks.session import work_dir
 from lakeworks.sinks.files import sink_parquet
-from lakeworks.sources.lake import LakeTable
+from lakeworks.sources.lake import LakeTable, layout_key
 from lakeworks.sources.tables import read_table
 
 DAILY_FIELDS = ["awnd", "date", "prcp", "snow", "snwd", "tmax", "tmin"]
@@ -100,10 +100,11 @@ def daily_delete_year(spark: SparkSession, data_dir: str, first: str = "2019-01-
     import uuid
 
     out = work_dir(spark, "daily_delete_year")
-    rows = daily_rows(spark, data_dir).select("station_id", *DAILY_FIELDS)
-    table = LakeTable.create(spark, f"daily_{uuid.uuid4().hex[:10]}", out, rows)
+    rows = daily_rows(spark, data_dir).select("station_id", *DAILY_FIELDS) \
+        .withColumn("file_year", layout_key(F.substring("date", 1, 4), "y"))
+    table = LakeTable.create(spark, f"daily_{uuid.uuid4().hex[:10]}", out, rows, partition_by="file_year")
     table.delete(F.col("date").between(first, last))
-    return table.read()
+    return table.read().select("station_id", *DAILY_FIELDS)
 
 
 DAILY_DELETE_YEAR_SQL = ("WITH " + DAILY_SQL + " SELECT station_id, " + ", ".join(DAILY_FIELDS) +

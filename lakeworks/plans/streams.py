@@ -46,23 +46,33 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
     return root, f"{root}/_checkpoint"
 
 
+LANDING_PARTITIONS = ("year", "month")
+
+
 def _land_restartable(spark: SparkSession, data_dir: str, job: str, fmt: str) -> str:
-    """Land the decoded stream with date parts; run, stop and start again from the checkpoint."""
+    """Land the decoded stream with date parts, in year and month folders; run, stop and start
+    again from the checkpoint."""
     root, ckpt = _paths(spark, job)
     for _ in range(2):
         rows = J.with_parts(J.decoded(reading_stream(spark, data_dir)))
-        J.run_to_end(J.land(rows, f"{root}/out", ckpt, fmt=fmt))
+        J.run_to_end(J.land(rows, f"{root}/out", ckpt, fmt=fmt, partition_by=LANDING_PARTITIONS))
     return f"{root}/out"
 
 
+def read_landed(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A landed folder with its declared schema (year and month come from the folder names)."""
+    cols = [c.split(" ")[0] for c in PARTS_SCHEMA.split(", ")]
+    return spark.read.schema(PARTS_SCHEMA).format(fmt).load(path).select(*cols)
+
+
 def feed_land_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the reading stream into Parquet with date parts; a restart adds nothing twice."""
-    return spark.read.schema(PARTS_SCHEMA).parquet(_land_restartable(spark, data_dir, "feed_land_parquet", "parquet"))
+    return read_landed(spark, _land_restartable(spark, data_dir, "feed_land_parquet", "parquet"), "parquet")
 
 
 def feed_land_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the reading stream as JSON lines with date parts."""
-    return spark.read.schema(PARTS_SCHEMA).json(_land_restartable(spark, data_dir, "feed_land_json", "json"))
+    return read_landed(spark, _land_restartable(spark, data_dir, "feed_land_json", "json"), "json")
 
 
 def feed_land_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +95,9 @@ def land_rate_limited(spark: SparkSession, log_dir: str, max_files_per_trigger:
     """
     root, ckpt = _paths(spark, "feed_rate_limited_land")
     stream = feed_stream(spark, log_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    J.run_to_end(J.land(J.with_parts(J.decoded(stream)), f"{root}/out", ckpt, fmt="json"))
-    return spark.read.schema(PARTS_SCHEMA).json(f"{root}/out")
+    J.run_to_end(J.land(J.with_parts(J.decoded(stream)), f"{root}/out", ckpt, fmt="json",
+                        partition_by=LANDING_PARTITIONS))
+    return read_landed(spark, f"{root}/out", "json")
 
 
 def feed_monthly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
