@@ -37,7 +37,7 @@ def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_daily(read_table(spark, data_dir, "station_days"))
 
 
-# DuckDB form of the daily rows, shared by the reference SQL below.
+# DuckDB form of the daily rows, shared by the checking SQL below.
 DAILY_SQL = """elems AS (
   SELECT station_id, file_name, g.i AS idx, json_extract(body, '$[' || g.i || ']') AS e
   FROM station_days,

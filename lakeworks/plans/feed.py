@@ -27,7 +27,7 @@ READING_COLS = ["latitude", "longitude", "time", "temperature_2m"]
 READING_KEY = ["latitude", "longitude", "time"]
 SITE_KEY = ["latitude", "longitude"]
 
-# DuckDB form of the valid feed readings, shared by the reference SQL below.
+# DuckDB form of the valid feed readings, shared by the checking SQL below.
 FEED_SQL = """msgs AS (
   SELECT "partition", "offset", "timestamp", decode(value) AS s FROM reading_feed),
 typed AS (

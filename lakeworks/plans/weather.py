@@ -28,7 +28,7 @@ READING_KEY = ["latitude", "longitude", "time"]
 # The hot desert site used by the point lookup and the running-extremes stream.
 HOT_SITE = (33.424999, -111.925003)
 
-# DuckDB form of the flattened readings, shared by the reference SQL below.
+# DuckDB form of the flattened readings, shared by the checking SQL below.
 READINGS_SQL = """readings AS (
   SELECT d.latitude, d.longitude, d.hourly.time[g.i] AS time,
          d.hourly.temperature_2m[g.i] AS temperature_2m, d.generationtime_ms
