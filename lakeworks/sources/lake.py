@@ -152,14 +152,20 @@ class LakeTable:
         key = f"{self.partition_by}="
         return {row[0].split(key, 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
-    def replace_partitions(self, df: DataFrame, partitions: list[str]) -> None:
-        """Make ``df`` the new content of ``partitions``; a listed partition without rows is dropped."""
+    def replace_partitions(self, df: DataFrame, partitions: list[str], may_empty: bool = True) -> None:
+        """Make ``df`` the new content of ``partitions``; a listed partition without rows is dropped.
+
+        ``may_empty=False`` says every listed partition keeps rows (true after an upsert), which
+        saves reading the written partitions back.
+        """
         if not partitions:
             return
         loc = f"{self.root}/change-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").format(self.fmt).partitionBy(self.partition_by).save(loc)
-        written = self.spark.read.schema(df.schema).format(self.fmt).load(loc)
-        present = self.touched(written)
+        if may_empty:
+            present = self.touched(self.spark.read.schema(df.schema).format(self.fmt).load(loc))
+        else:
+            present = list(partitions)
         existing = self.current_partitions()
         for value in partitions:
             spec = f"`{self.partition_by}` = '{value.replace(chr(39), chr(39) * 2)}'"
@@ -192,7 +198,7 @@ class LakeTable:
         if self.partition_by:
             parts = self.touched(source)
             target = self.read().where(F.col(self.partition_by).isin(parts))
-            self.replace_partitions(merge_upsert(target, source, keys, update_cols, order), parts)
+            self.replace_partitions(merge_upsert(target, source, keys, update_cols, order), parts, may_empty=False)
             return
         self.replace(merge_upsert(self.read(), source, keys, update_cols, order))
 
@@ -206,7 +212,7 @@ class LakeTable:
             current = self.read().where(F.col(self.partition_by).isin(parts))
             both = current.unionByName(batch.select(*cols))
             carried = [c for c in cols if c not in keys]
-            self.replace_partitions(latest_by_key(both, keys, carried, order).select(*cols), parts)
+            self.replace_partitions(latest_by_key(both, keys, carried, order).select(*cols), parts, may_empty=False)
             return
         both = self.read().unionByName(batch.select(*cols))
         carried = [c for c in cols if c not in keys]

@@ -88,7 +88,11 @@ def merge_each_batch(stream: DataFrame, table: LakeTable, keys: Sequence[str], c
     Merging by key makes a retried batch harmless.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, keys, order=order)
+        batch.persist()
+        try:
+            table.merge(batch, keys, order=order)
+        finally:
+            batch.unpersist()
 
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, trigger).start()
@@ -104,7 +108,11 @@ def latest_wins_each_batch(stream: DataFrame, table: LakeTable, keys: Sequence[s
     partitions a batch touches are rewritten.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.fold_latest(batch, keys, values, order)
+        batch.persist()  # read twice: once for the partitions it touches, once to fold it in
+        try:
+            table.fold_latest(batch, keys, values, order)
+        finally:
+            batch.unpersist()
 
     w = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, trigger).start()
