@@ -34,6 +34,7 @@ def explode_daily(files: DataFrame, keep: tuple[str, ...] = ("station_id", "file
 
 
 def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily observation rows of every station file."""
     return explode_daily(read_table(spark, data_dir, "station_days"))
 
 
@@ -56,6 +57,7 @@ daily AS (
 
 
 def daily_observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per daily object of each station file, with its position in the file's array."""
     return daily_rows(spark, data_dir)
 
 

@@ -63,6 +63,7 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current reading of every site and hour: the latest message wins."""
     return latest_readings(spark, data_dir)
 
 
@@ -70,6 +71,7 @@ FEED_LATEST_BY_KEY_SQL = "WITH " + LATEST_SQL + " SELECT * FROM latest"
 
 
 def feed_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of valid reading messages in the log, resent and corrected ones included."""
     return agg.row_count(feed_readings(spark, data_dir), "readings")
 
 
@@ -77,6 +79,7 @@ FEED_ROW_COUNT_SQL = "WITH " + FEED_SQL + " SELECT count(*) AS readings FROM fee
 
 
 def feed_readings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid reading messages per year of reading time, in year order."""
     counts = agg.count_by_period(feed_readings(spark, data_dir), [], grain="year", name="readings")
     return counts.orderBy("year")
 
@@ -193,6 +196,7 @@ def dataset_diff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of both sides and the number of compared and differing cells of the log diff."""
     left, right = _diff_inputs(spark, data_dir)
     cells = dataset_diff(left, right, READING_KEY, ("readings", "readings_log"))
     return diff_summary(left, right, cells)

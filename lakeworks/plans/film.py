@@ -86,6 +86,7 @@ def movies_table(meta: DataFrame) -> DataFrame:
 
 
 def ratings_table(ratings: DataFrame) -> DataFrame:
+    """User, film and rating of every raw rating; ids that do not fit an int become null."""
     return ratings.select(F.col("userId").try_cast("int").alias("user_id"),
                           F.col("movieId").try_cast("int").alias("movie_id"), "rating")
 
@@ -98,6 +99,7 @@ def _meta_elements(meta: DataFrame, col: str, id_kind: str = "int", decoded: boo
 
 
 def collections_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """Distinct collection objects with an integer id."""
     parsed = S.parse_column(meta, "belongs_to_collection", [S.integer_text("id").alias("movie_id")], decoded)
     objs = S.project_fields(S.object_element(parsed, ["movie_id"]), [], {
         "collection_id": ("$.id", "int"), "collection_name": ("$.name", "string"),
@@ -107,18 +109,21 @@ def collections_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
 
 
 def movie_collection_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """One (film, collection) row per record whose collection object has an integer id."""
     parsed = S.parse_column(meta, "belongs_to_collection", [S.integer_text("id").alias("movie_id")], decoded)
     objs = S.project_fields(S.object_element(parsed, ["movie_id"]), ["movie_id"], {"collection_id": ("$.id", "int")})
     return objs.where(F.col("collection_id").isNotNull())
 
 
 def production_company_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """Distinct (company id, name) pairs of all company lists; null ids kept."""
     e = _meta_elements(meta, "production_companies", decoded=decoded)
     return S.project_fields(e, [], {"production_company_id": ("$.id", "int"),
                                     "production_company_name": ("$.name", "string")}).distinct()
 
 
 def movie_production_company_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """One (film, company id) row per company object, repeats kept."""
     e = _meta_elements(meta, "production_companies", decoded=decoded)
     return S.project_fields(e, ["movie_id"], {"production_company_id": ("$.id", "int")})
 
@@ -133,18 +138,22 @@ def _coded(meta: DataFrame, col: str, code: str, prefix: str, bridge: bool, deco
 
 
 def production_country_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """Distinct (ISO 3166-1 code, name) pairs with a code."""
     return _coded(meta, "production_countries", "iso_3166_1", "production_country", bridge=False, decoded=decoded)
 
 
 def movie_production_country_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """One (film, country code) row per country object with a code."""
     return _coded(meta, "production_countries", "iso_3166_1", "production_country", bridge=True, decoded=decoded)
 
 
 def spoken_language_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """Distinct (ISO 639-1 code, name) pairs with a code."""
     return _coded(meta, "spoken_languages", "iso_639_1", "spoken_language", bridge=False, decoded=decoded)
 
 
 def movie_spoken_lang_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """One (film, language code) row per language object with a code."""
     return _coded(meta, "spoken_languages", "iso_639_1", "spoken_language", bridge=True, decoded=decoded)
 
 
@@ -161,6 +170,7 @@ def genre_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
 
 
 def movie_genre_table(meta: DataFrame, decoded: bool = False) -> DataFrame:
+    """One (genre, film) row per genre object with an integer id."""
     return _genre_elements(meta, decoded).select("genre_id", "movie_id")
 
 
@@ -170,11 +180,13 @@ def _keyword_elements(keywords: DataFrame, decoded: bool = False) -> DataFrame:
 
 
 def keywords_table(keywords: DataFrame, decoded: bool = False) -> DataFrame:
+    """Distinct (keyword id, keyword) pairs of all keyword lists."""
     e = _keyword_elements(keywords, decoded)
     return S.project_fields(e, [], {"keyword_id": ("$.id", "int"), "keyword": ("$.name", "string")}).distinct()
 
 
 def movie_keywords_table(keywords: DataFrame, decoded: bool = False) -> DataFrame:
+    """Distinct (film, keyword id) pairs."""
     e = _keyword_elements(keywords, decoded)
     return S.project_fields(e, ["movie_id"], {"keyword_id": ("$.id", "int")}).distinct()
 
@@ -189,11 +201,13 @@ CREW_FIELDS = {"credit_id": ("$.credit_id", "string"), "department": ("$.departm
 
 
 def cast_table(credits: DataFrame, decoded: bool = False) -> DataFrame:
+    """One typed row per cast object of each credits record."""
     parsed = S.parse_column(credits, "cast", [S.integer_text("id").alias("movie_id")], decoded)
     return S.project_fields(S.list_elements(parsed, ["movie_id"]), ["movie_id"], CAST_FIELDS)
 
 
 def crew_table(credits: DataFrame, decoded: bool = False) -> DataFrame:
+    """One typed row per crew object of each credits record."""
     parsed = S.parse_column(credits, "crew", [S.integer_text("id").alias("movie_id")], decoded)
     return S.project_fields(S.list_elements(parsed, ["movie_id"]), ["movie_id"], CREW_FIELDS)
 
@@ -276,6 +290,7 @@ def catalog_rejects(meta: DataFrame, credits: DataFrame, keywords: DataFrame) ->
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four raw film tables: metadata, ratings, credits and keywords."""
     return tuple(read_table(spark, data_dir, t) for t in RAW_TABLES)
 
 
@@ -318,66 +333,82 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 
 def shred_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films table: 19 of the 24 metadata columns typed and renamed, repeats kept; written as Parquet and read back."""
     return _write_and_read(spark, movies_table(read_table(spark, data_dir, "film_meta_raw")), "shred_movies")
 
 
 def shred_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings table: user, film and rating (the time dropped), every row kept; written as Parquet and read back."""
     return _write_and_read(spark, ratings_table(read_table(spark, data_dir, "film_ratings_raw")), "shred_ratings")
 
 
 def shred_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection dimension: distinct collection objects with an integer id."""
     return collections_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_movie_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-to-collection bridge: one row per film record naming a collection with an integer id."""
     return movie_collection_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_production_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production company dimension: distinct (id, name) pairs, null ids kept."""
     return production_company_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_movie_production_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-to-company bridge: one row per company element, repeats kept."""
     return movie_production_company_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_production_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production country dimension keyed by ISO 3166-1 code: distinct pairs with a code."""
     return production_country_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_movie_production_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-to-country bridge: one row per country element with a code, repeats kept."""
     return movie_production_country_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_spoken_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spoken language dimension keyed by ISO 639-1 code: distinct pairs with a code."""
     return spoken_language_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_movie_spoken_lang(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-to-language bridge: one row per language element with a code, repeats kept."""
     return movie_spoken_lang_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre dimension: exactly one row per integer genre id."""
     return genre_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_movie_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre-to-film bridge: one row per genre element with an integer id, repeats kept."""
     return movie_genre_table(read_table(spark, data_dir, "film_meta_raw"))
 
 
 def shred_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword dimension: distinct (id, name) pairs of all keyword lists."""
     return keywords_table(read_table(spark, data_dir, "film_keywords_raw"))
 
 
 def shred_movie_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-to-keyword bridge with repeated records and repeated list elements removed."""
     return movie_keywords_table(read_table(spark, data_dir, "film_keywords_raw"))
 
 
 def shred_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast table: one row per cast element of every credits record, written as Parquet and read back."""
     return _write_and_read(spark, cast_table(read_table(spark, data_dir, "film_credits_raw")), "shred_cast")
 
 
 def shred_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crew table: one row per crew element of every credits record, written as Parquet and read back."""
     return _write_and_read(spark, crew_table(read_table(spark, data_dir, "film_credits_raw")), "shred_crew")
 
 

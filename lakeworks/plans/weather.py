@@ -51,6 +51,7 @@ def docs_readings(docs: DataFrame, with_generation_time: bool = False) -> DataFr
 
 
 def weather_readings(spark: SparkSession, data_dir: str, with_generation_time: bool = False) -> DataFrame:
+    """The flattened readings of all weather documents."""
     return docs_readings(read_table(spark, data_dir, "weather_docs"), with_generation_time)
 
 
@@ -86,6 +87,7 @@ def weather_docs_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_site_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (elevation, latitude, longitude) of all documents: the location master."""
     return site_list(read_table(spark, data_dir, "weather_docs"))
 
 
@@ -124,6 +126,7 @@ FROM readings GROUP BY ALL"""
 
 
 def site_extremes_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the lowest monthly minimum and the highest monthly maximum."""
     return agg.reaggregate(monthly_reading_stats(spark, data_dir), SITE_KEY)
 
 
@@ -133,6 +136,7 @@ FROM readings GROUP BY ALL"""
 
 
 def month_extremes_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar year and month, the extremes over all sites' monthly summaries."""
     return agg.reaggregate(monthly_reading_stats(spark, data_dir), ["year", "month"])
 
 
@@ -151,6 +155,7 @@ SITE_EXTREMES_SQL = SITE_EXTREMES_FROM_MONTHLY_SQL
 
 
 def site_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and mean temperature of every site."""
     return agg.stats_by_key(weather_readings(spark, data_dir), SITE_KEY, "temperature_2m")
 
 
@@ -172,6 +177,7 @@ ORDER BY readings DESC, latitude, longitude"""
 
 
 def readings_per_latitude_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per latitude, year and month, null temperatures included, in that order."""
     counts = agg.count_by_period(weather_readings(spark, data_dir), ["latitude"], grain="month", name="readings")
     return counts.orderBy(F.col("latitude").asc(), F.col("year").asc(), F.col("month").asc())
 
@@ -182,6 +188,7 @@ FROM readings GROUP BY ALL ORDER BY latitude, year, month"""
 
 
 def distinct_reading_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years present among readings with a time, ascending."""
     r = weather_readings(spark, data_dir).where(F.col("time").isNotNull())
     return agg.distinct_sorted(r, year_of("time"), "year")
 
@@ -250,6 +257,7 @@ SELECT substr(time, 1, 4) AS year, count(*) AS readings FROM u GROUP BY ALL"""
 
 
 def region_of(longitude: str = "longitude"):
+    """Region of a longitude: americas below -30, europe_africa below 60, asia_pacific from 60."""
     lon = F.col(longitude)
     return (F.when(lon < -30, "americas").when(lon < 60, "europe_africa")
              .when(lon >= 60, "asia_pacific"))
@@ -274,6 +282,7 @@ FROM readings WHERE longitude IS NOT NULL GROUP BY ALL"""
 # --------------------------------------------------------------------------- formats and catalog
 
 def readings_orc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readings as ORC and read the folder back unchanged."""
     out = work_dir(spark, "readings_orc_round_trip")
     sink_orc(weather_readings(spark, data_dir), out)
     return spark.read.orc(out)
