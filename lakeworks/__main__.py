@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("output")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "orc"])
-    run.add_argument("--mode", default="errorifexists")
+    run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "ignore"])
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(jobs())))

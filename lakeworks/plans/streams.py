@@ -103,9 +103,12 @@ def land_rate_limited(spark: SparkSession, log_dir: str, max_files_per_trigger:
 def feed_monthly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, min and max per site and month; the complete table is re-emitted each batch."""
     root, ckpt = _paths(spark, "feed_monthly_stats_stream")
+    table = LakeTable.create_empty(spark, f"monthly_stats_{uuid.uuid4().hex[:10]}", f"{root}/table",
+                                   "latitude double, longitude double, year string, month string, "
+                                   "Measurements bigint, Min_Temp double, Max_Temp double")
     stats = J.stream_monthly_stats(J.decoded(reading_stream(spark, data_dir)))
-    J.run_to_end(J.snapshot_each_batch(stats, f"{root}/snapshot", ckpt))
-    return spark.read.parquet(f"{root}/snapshot")
+    J.run_to_end(J.snapshot_each_batch(stats, table, ckpt))
+    return table.read()
 
 
 def feed_running_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

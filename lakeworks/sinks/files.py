@@ -1,9 +1,22 @@
-"""File writers.  Output parallelism follows the data unless a file count is asked for."""
+"""File writers.  Output parallelism follows the data unless a file count is asked for.
+
+Writers never delete what is already at the target path: ``mode`` is ``errorifexists``
+(the default), ``append`` or ``ignore``.  Replacing a dataset is done by writing a new folder
+and repointing a table at it (:class:`lakeworks.sources.lake.LakeTable`).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SAFE_MODES = ("errorifexists", "error", "append", "ignore")
+
+
+def check_mode(mode: str) -> str:
+    if mode.lower() not in SAFE_MODES:
+        raise ValueError(f"write mode {mode!r} would delete existing data; use one of {SAFE_MODES}")
+    return mode
+
 
 def _prepare(df: DataFrame, files: int | None) -> DataFrame:
     return df.repartition(files) if files else df
@@ -11,7 +24,7 @@ def _prepare(df: DataFrame, files: int | None) -> DataFrame:
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None,
                  partition_by: tuple[str, ...] = ()) -> str:
-    w = _prepare(df, files).write.mode(mode)
+    w = _prepare(df, files).write.mode(check_mode(mode))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -20,24 +33,24 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files: i
 
 def sink_json(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> str:
     """JSON lines; null fields are left out of each object."""
-    _prepare(df, files).write.mode(mode).json(path)
+    _prepare(df, files).write.mode(check_mode(mode)).json(path)
     return path
 
 
 def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> str:
     """CSV with a header line."""
-    _prepare(df, files).write.mode(mode).option("header", "true").csv(path)
+    _prepare(df, files).write.mode(check_mode(mode)).option("header", "true").csv(path)
     return path
 
 
 def sink_orc(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> str:
-    _prepare(df, files).write.mode(mode).orc(path)
+    _prepare(df, files).write.mode(check_mode(mode)).orc(path)
     return path
 
 
 def sink_text(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> str:
     """One serialised record per line from a single string column."""
-    df.select(column).write.mode(mode).text(path)
+    df.select(column).write.mode(check_mode(mode)).text(path)
     return path
 
 
@@ -47,7 +60,7 @@ def copy_dataset(df: DataFrame, path: str, mapping: list[tuple[str, str, str]],
     from pyspark.sql import functions as F
 
     out = df.select(*[F.col(src).cast(typ).alias(dst) for src, dst, typ in mapping])
-    out.write.mode(mode).format(fmt).save(path)
+    out.write.mode(check_mode(mode)).format(fmt).save(path)
     return path
 
 

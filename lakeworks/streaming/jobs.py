@@ -68,13 +68,14 @@ def append_table(stream: DataFrame, table: str, checkpoint: str, trigger: dict |
     return _trigger(w, trigger).toTable(table)
 
 
-def snapshot_each_batch(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """For complete-mode aggregates: each batch's whole result replaces the snapshot at ``path``.
+def snapshot_each_batch(stream: DataFrame, table: LakeTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """For complete-mode aggregates: each batch's whole result becomes the table's new snapshot.
 
-    A retried batch writes the same result again, so the sink is idempotent.
+    Every batch writes a new folder and the table is repointed at it, so nothing is
+    overwritten while it may be read, and a retried batch simply publishes the same result.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        table.replace(batch)
 
     w = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, trigger).start()

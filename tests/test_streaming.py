@@ -18,13 +18,17 @@ def _segments(spark, sf001, tmp_path, rows_per_file):
 
 def test_split_stream_equals_batch_and_restart_adds_nothing(spark, sf001, tmp_path):
     log = _segments(spark, sf001, tmp_path, 300)
-    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "stats")
+    from lakeworks.sources.lake import LakeTable
+
+    ckpt = str(tmp_path / "ckpt")
+    table = LakeTable.create_empty(spark, "split_stream_stats", str(tmp_path / "stats"),
+                                   "latitude double, longitude double, year string, month string, "
+                                   "Measurements bigint, Min_Temp double, Max_Temp double")
     for _ in range(2):
         stream = feed_stream(spark, log, max_files_per_trigger=2)
-        q = J.snapshot_each_batch(J.stream_monthly_stats(J.decoded(stream)), out, ckpt)
-        J.run_to_end(q)
+        J.run_to_end(J.snapshot_each_batch(J.stream_monthly_stats(J.decoded(stream)), table, ckpt))
     batch = J.stream_monthly_stats(feed_readings(spark, sf001))
-    streamed = spark.read.parquet(out)
+    streamed = table.read()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
