@@ -102,6 +102,8 @@ class LakeTable:
             raise ValueError(f"table {name} already exists")
         table = cls(spark, name, root, fmt, partition_by=partition_by)
         loc = table._new_location()
+        if partition_by:
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -161,7 +163,10 @@ class LakeTable:
         if not partitions:
             return
         loc = f"{self.root}/change-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").format(self.fmt).partitionBy(self.partition_by).save(loc)
+        # REBALANCE: few files per partition, with adaptive execution splitting a partition too
+        # large for one task and merging small ones
+        df.hint("rebalance", self.partition_by).write.mode("errorifexists").format(self.fmt) \
+            .partitionBy(self.partition_by).save(loc)
         if may_empty:
             present = self.touched(self.spark.read.schema(df.schema).format(self.fmt).load(loc))
         else:
