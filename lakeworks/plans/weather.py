@@ -187,6 +187,17 @@ SELECT latitude, substr(time, 1, 4) AS year, substr(time, 6, 2) AS month, count(
 FROM readings GROUP BY ALL ORDER BY latitude, year, month"""
 
 
+def readings_per_site_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per site and year of reading time, null temperatures included, ordered by site then year."""
+    counts = agg.count_by_period(weather_readings(spark, data_dir), SITE_KEY, grain="year", name="readings")
+    return counts.orderBy(F.col("latitude").asc(), F.col("longitude").asc(), F.col("year").asc())
+
+
+READINGS_PER_SITE_YEAR_SQL = f"""WITH {READINGS_SQL}
+SELECT latitude, longitude, substr(time, 1, 4) AS year, count(*) AS readings
+FROM readings GROUP BY ALL ORDER BY latitude, longitude, year NULLS FIRST"""
+
+
 def distinct_reading_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years present among readings with a time, ascending."""
     r = weather_readings(spark, data_dir).where(F.col("time").isNotNull())
@@ -414,7 +425,8 @@ READINGS_ORC_ROUND_TRIP_SQL = FLATTEN_WEATHER_DOCS_SQL
 QUERIES = [
     "flatten_weather_docs", "weather_docs_to_json_lines", "document_site_list", "readings_time_parts",
     "monthly_reading_stats", "site_extremes_from_monthly", "month_extremes_from_monthly", "site_extremes",
-    "site_temperature_stats", "site_reading_counts", "readings_per_latitude_month", "distinct_reading_years",
+    "site_temperature_stats", "site_reading_counts", "readings_per_latitude_month", "readings_per_site_year",
+    "distinct_reading_years",
     "site_point_lookup", "readings_with_site_names", "yearly_union_distinct_counts", "regional_union_counts",
     "readings_orc_round_trip", "readings_format_copy", "external_table_min_max", "log_perturbed_copy",
     "create_readings_table", "merge_doubled_readings", "merge_row_metrics", "yearly_merge_sequence",
