@@ -38,6 +38,8 @@ def int_text(text, bounds=INT32):
 
 
 def as_int(v, bounds=INT32):
+    if isinstance(v, float) and v.is_integer():
+        v = int(v)
     if isinstance(v, bool) or not isinstance(v, int):
         return None
     return v if bounds[0] <= v <= bounds[1] else None
