@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.payload import json_array_rows
 from lakeworks.operators import aggregate as agg
-from lakeworks.operators.merge import delete_where
 from lakeworks.session import work_dir
 from lakeworks.sinks.files import sink_parquet
 from lakeworks.sources.lake import LakeTable, layout_key
