@@ -22,3 +22,13 @@ def test_summaries_have_no_python_and_aggregate_partially(spark, sf001):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
         assert plan.count("HashAggregate") >= 2 or plan.count("ObjectHashAggregate") >= 2 or "partial" in plan.lower()
+
+
+def test_feed_payload_is_parsed_once_per_message(spark, sf001):
+    plan = _plan(feed.feed_row_count(spark, sf001))
+    assert plan.count("parseJson") == 1
+
+
+def test_site_lookup_join_is_not_forced_to_broadcast(spark, sf001):
+    plan = weather.readings_with_site_names(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
