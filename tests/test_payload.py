@@ -26,3 +26,19 @@ def test_only_whole_objects_with_typed_fields_count(spark):
     assert rows[0].longitude == -2.0 and rows[0].temperature_2m == 3.5
     assert rows[1].temperature_2m is None
     assert rows[2].temperature_2m is None and rows[2].generated_time == "2021-01-01 00:00:09"
+
+
+def test_decimal_mapping_keeps_the_written_digits(spark):
+    from decimal import Decimal
+
+    from lakeworks.streaming.jobs import mapped
+
+    rows = [(None, v.encode(), "t", 0, i, None, 0) for i, v in enumerate([
+        '{"latitude": 61.199997, "longitude": -149.9, "time": "2019-01-01T00:00", "temperature_2m": -0.1}',
+        '{"latitude": 1, "longitude": 2, "time": "2019-01-01T01:00", "temperature_2m": null}',
+        '{"latitude": "1", "longitude": 2, "time": "2019-01-01T02:00"}'])]
+    mapping = [("latitude", "$.latitude", "decimal(38,18)"), ("longitude", "$.longitude", "decimal(38,18)"),
+               ("time", "$.time", "string"), ("temperature", "$.temperature_2m", "decimal(38,18)")]
+    out = mapped(spark.createDataFrame(rows, ENVELOPE_SCHEMA), mapping).orderBy("time").collect()
+    assert [r.latitude for r in out] == [Decimal("61.199997"), Decimal("1")]
+    assert out[0].temperature == Decimal("-0.1") and out[1].temperature is None
