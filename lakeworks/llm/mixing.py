@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakeworks.llm.staging import staged
 from lakeworks.sources.tables import read_table
 
 #: White space that separates words.
@@ -67,7 +68,7 @@ def plan_mix(df: DataFrame, source: str, size: Column, key: Column, weights: tup
     spark = df.sparkSession
     names = ("source_size", "target", "copies", "shards")
     rows = df.drop(*names).withColumns({"_size": size, "_block": F.pmod(F.xxhash64(F.lit(seed), key), F.lit(blocks)).cast("int")})
-    parts = rows.groupBy(F.col(source).alias("_source"), "_block").agg(F.sum("_size").alias("part"))
+    parts = staged(rows.groupBy(F.col(source).alias("_source"), "_block").agg(F.sum("_size").alias("part")), "mix_blocks")
     # one row a source reaches the driver
     sources = sorted(parts.groupBy("_source").agg(F.sum("part").alias("size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r["size"] for r in sources]
