@@ -16,10 +16,15 @@ from pyspark.sql.window import Window
 from lakeworks.llm.staging import staged
 from lakeworks.sources.tables import read_table
 
-#: White space that separates words.
+#: A word: anything between spaces, tabs and line ends.
 WORD = r"[^\\x20\\x09-\\x0D]+"
 
 
+def word_count(text: str) -> Column:
+    """Number of words of a text column; 0 for null."""
+    return F.coalesce(F.expr(f"regexp_count({text}, '{WORD}')"), F.lit(0)).cast("long")
+
+
 def capped_targets(sizes: list[int], weights: list[float], most_repeats: float) -> list[float]:
     """Share the total size by weight; what exceeds ``most_repeats`` times a source is shared again."""
     targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
@@ -118,6 +123,6 @@ def draw_mix(planned: DataFrame, key: Column, seed: int = 17) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by the weights 5, 2 and 1 takes."""
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", F.coalesce(F.expr(f"regexp_count(text, '{WORD}')"), F.lit(0)).cast("long").alias("size"))
+        "doc_id", "source", word_count("text").alias("size"))
     mixed = plan_mix(docs, "source", F.col("size"), F.col("doc_id"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "shards")
