@@ -6,6 +6,8 @@ well, and the fingerprint of a union is the union of fingerprints.  Everything r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -52,9 +54,11 @@ def printed(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda h: F.hex(h)), "-")
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, key: str, columns: list[str], prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``next_<column>`` of the row with the next higher ``key``; after the last row comes the first.
 
+    ``prepare`` adds derived columns before the rows meet, once for every row.
+
     Rows meet in blocks of at most ``IDS_A_BLOCK`` different keys, each with a copy of the next block's
     first row, so no task sorts more than a block.  Rows of equal key follow each other by hash.
     """
@@ -64,8 +68,8 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     firsts = staged(docs.groupBy("_block").agg(F.min(key).alias("_first")).select(
         "_first", F.coalesce(F.lag("_block").over(around), F.max("_block").over(Window.partitionBy())).alias("_before")), "block_starts")
     copies = docs.join(firsts, docs[key] == firsts["_first"]).withColumns({"_block": F.col("_before"), "_copy": F.lit(True)}).drop("_first", "_before")
-    order = Window.partitionBy("_block").orderBy("_copy", key, F.xxhash64(*columns))
-    both = docs.unionByName(copies)
+    order = Window.partitionBy("_block").orderBy("_copy", key, F.xxhash64(columns[0]))
+    both = prepare(docs.unionByName(copies))
     return both.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("NOT _copy").drop("_block", "_copy")
 
 
@@ -74,7 +78,7 @@ def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # documents without an id come first, spread over blocks of their own
     docs = docs.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 62)) + F.pmod(F.xxhash64("text"), F.lit(1 << 40))))
-    pairs = with_next(add_fingerprint(docs, "text", "print"), "key", ["text", "print"])
+    pairs = with_next(docs, "key", ["text", "print"], lambda rows: add_fingerprint(rows, "text", "print"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     pairs = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")

@@ -7,6 +7,8 @@ blocks' offsets.  Any range of ids is read by seeking to its blocks, and numpy u
 from __future__ import annotations
 
 import os
+import sys
+import types
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +29,7 @@ from lakeworks.sources.tables import read_table
 ship_with_tasks(__name__)
 
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -99,28 +101,56 @@ class TokenReader:
 
 
 class WordEncoder:
-    """Encodes texts word by word and keeps the ids of words seen before.
+    """Encodes texts word by word and keeps the ids of words seen lately.
 
-    The vocabulary's splits never cross a single space or line end between two words, so a text with only
-    such white space is the sum of its words.  Any other text is encoded whole.
+    Byte-level vocabularies never join text across a single space or line end between two words, so a text
+    with only such white space is the sum of its words.  Any other text is encoded whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.known = tokenizer, {}
+    def __init__(self, model: str) -> None:
+        self.tokenizer, self.model = Tokenizer.from_str(model), model
+        self.line_end = self._ids("\n")
+        self.known, self.older = {}, {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words at once as lines of one text."""
+        for i in range(0, len(words), 4096):
+            lines = words[i:i + 4096]
+            ids = self._ids("\n".join(lines) + "\n")
+            ends = np.flatnonzero(ids == self.line_end[0])
+            data, start = ids.tobytes(), 0
+            for word, end in zip(lines, ends.tolist(), strict=True):
+                self.known[word] = data[4 * start:4 * end]
+                start = end + 1
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        known, split = self.known, []
+        if len(self.known) > CACHED_WORDS:  # words in use move on from the older half
+            self.known, self.older = {}, self.known
+        known, older, split = self.known, self.older, []
         for text in texts:
             words = text.split()
-            plain = len("".join(words)) + len(words) - 1 == len(text) and text.count(" ") + text.count("\n") == len(words) - 1 and "\0" not in text
-            split.append(text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if plain else [text])
-        new = list({w for words in split for w in words if w not in known})
-        once = {}
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            (known if len(word) < 100 else once)[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join([known[w] if w in known else once[w] for w in words]), "<u4") for words in split]
+            plain = len(self.line_end) == 1 and "\0" not in text and (
+                len("".join(words)) + text.count(" ") + text.count("\n") == len(text) == len(" ".join(words)))
+            split.append(text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if plain and words else None)
+        known["\n"] = self.line_end.tobytes()
+        new = {w for words in split if words for w in words if w not in known}
+        known.update({w: older[w] for w in new if w in older})
+        self._learn([w for w in new if w not in older])
+        return [self._ids(text) if words is None else np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+                for text, words in zip(texts, split)]
+
+
+def process_encoder(model: str) -> WordEncoder:
+    """The encoder of this Python worker, which Spark uses for many tasks: known words stay known."""
+    state = sys.modules.setdefault("lakeworks_worker_state", types.ModuleType("lakeworks_worker_state"))
+    encoder = getattr(state, "encoder", None)
+    if encoder is None or encoder.model != model:
+        encoder = state.encoder = WordEncoder(model)
+    return encoder
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0, id_col: str = "doc_id",
@@ -137,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     bits = max(1, (max(end_id + 1, Tokenizer.from_str(model.value).get_vocab_size()) - 1).bit_length())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, writer, end = WordEncoder(Tokenizer.from_str(model.value)), None, np.array([end_id], "<u4")
+        encoder, writer, end = process_encoder(model.value), None, np.array([end_id], "<u4")
         part = TaskContext.get().partitionId()
         for batch in batches:
             if writer is None:
