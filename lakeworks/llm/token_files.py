@@ -10,6 +10,7 @@ import os
 import sys
 import types
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from lakeworks.sources.tables import read_table
 ship_with_tasks(__name__)
 
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -47,6 +48,16 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return each @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
+def byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write for bytes: printable ones stand for themselves."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
 class TokenWriter:
     """Appends ids to a stream; ``close`` writes the offsets, the number of ids and of blocks, and the width."""
 
@@ -110,38 +121,58 @@ class WordEncoder:
     def __init__(self, model: str) -> None:
         self.tokenizer, self.model = Tokenizer.from_str(model), model
         self.line_end = self._ids("\n")
-        self.known, self.older = {}, {}
+        self.stops = {x: self._ids(x).tobytes() for x in ".,"}
+        self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words at once as lines of one text."""
-        for i in range(0, len(words), 4096):
-            lines = words[i:i + 4096]
+    def _learn(self, pieces: set[str]) -> None:
+        """Learn words (with the space before them); None marks what is not a single word."""
+        known, words, stopped = self.known, set(), []
+        for piece in pieces:
+            word = piece[1:] if piece[:1] == " " else piece
+            if word.split() != [word]:
+                known[piece] = None
+            elif word[-1] in self.stops and word[:-1].isalpha():
+                stopped.append(piece)
+                words.add(piece[:-1])
+            else:
+                words.add(piece)
+        known["\n"] = self.line_end.tobytes()
+        new = []
+        for word in words - known.keys():
+            if word.isalpha() or word[0] == " " and word[1:].isalpha():  # one piece: no need to look for splits
+                known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+            else:
+                new.append(word)
+        for i in range(0, len(new), 4096):  # many words at once, as lines of one text
+            lines = new[i:i + 4096]
             ids = self._ids("\n".join(lines) + "\n")
             ends = np.flatnonzero(ids == self.line_end[0])
             data, start = ids.tobytes(), 0
             for word, end in zip(lines, ends.tolist(), strict=True):
-                self.known[word] = data[4 * start:4 * end]
+                known[word] = data[4 * start:4 * end]
                 start = end + 1
+        known.update({p: known[p[:-1]] + self.stops[p[-1]] for p in stopped})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:  # words in use move on from the older half
             self.known, self.older = {}, self.known
-        known, older, split = self.known, self.older, []
-        for text in texts:
-            words = text.split()
-            plain = len(self.line_end) == 1 and "\0" not in text and (
-                len("".join(words)) + text.count(" ") + text.count("\n") == len(text) == len(" ".join(words)))
-            split.append(text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if plain and words else None)
-        known["\n"] = self.line_end.tobytes()
-        new = {w for words in split if words for w in words if w not in known}
-        known.update({w: older[w] for w in new if w in older})
-        self._learn([w for w in new if w not in older])
-        return [self._ids(text) if words is None else np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-                for text, words in zip(texts, split)]
+        split = [text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else [""] for text in texts]
+        new = set().union(*split) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update({w: self.older[w] for w in again})
+        self._learn(new - again)
+        return [self._joined(words, text) for words, text in zip(split, texts)]
+
+    def _joined(self, words: list[str], text: str) -> np.ndarray:
+        try:
+            return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        except TypeError:  # other white space than single spaces and line ends
+            return self._ids(text)
 
 
 def process_encoder(model: str) -> WordEncoder:
