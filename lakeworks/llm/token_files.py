@@ -111,68 +111,45 @@ class TokenReader:
         return np.concatenate(parts)
 
 
-class WordEncoder:
-    """Encodes texts word by word and keeps the ids of words seen lately.
+class WordEncoder(dict):
+    """Encodes texts word by word and remembers the ids of words seen lately.
 
     Byte-level vocabularies never join text across a single space or line end between two words, so a text
-    with only such white space is the sum of its words.  Any other text is encoded whole.
+    with only such white space is the sum of its words.  Any other text is encoded whole: what lies between
+    its separators is not a word, and has the value None here.
     """
 
     def __init__(self, model: str) -> None:
-        self.tokenizer, self.model = Tokenizer.from_str(model), model
-        self.line_end = self._ids("\n")
-        self.stops = {x: self._ids(x).tobytes() for x in ".,"}
-        self.known: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Learn words (with the space before them); None marks what is not a single word."""
-        known, words, stopped = self.known, set(), []
-        for piece in pieces:
+        self.tokenizer, self.model, self.older = Tokenizer.from_str(model), model, {}
+        self.merge = self.tokenizer.model.tokenize
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes | None:
+        """Learn a word, with the space before it if there is one."""
+        if piece in self.older:
+            ids = self.older[piece]
+        else:
             word = piece[1:] if piece[:1] == " " else piece
-            if word.split() != [word]:
-                known[piece] = None
-            elif word[-1] in self.stops and word[:-1].isalpha():
-                stopped.append(piece)
-                words.add(piece[:-1])
-            else:
-                words.add(piece)
-        known["\n"] = self.line_end.tobytes()
-        new = []
-        for word in words - known.keys():
-            if word.isalpha() or word[0] == " " and word[1:].isalpha():  # one piece: no need to look for splits
-                known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+            if word.isalpha():  # letters are never split before merging
+                ids = array("I", [t.id for t in self.merge(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+            elif word[-1:] in (".", ",") and word[:-1].isalpha():
+                ids = self[piece[:-1]] + self[word[-1]]
             else:
-                new.append(word)
-        for i in range(0, len(new), 4096):  # many words at once, as lines of one text
-            lines = new[i:i + 4096]
-            ids = self._ids("\n".join(lines) + "\n")
-            ends = np.flatnonzero(ids == self.line_end[0])
-            data, start = ids.tobytes(), 0
-            for word, end in zip(lines, ends.tolist(), strict=True):
-                known[word] = data[4 * start:4 * end]
-                start = end + 1
-        known.update({p: known[p[:-1]] + self.stops[p[-1]] for p in stopped})
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:  # words in use move on from the older half
-            self.known, self.older = {}, self.known
-        split = [text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else [""] for text in texts]
-        new = set().union(*split) - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update({w: self.older[w] for w in again})
-        self._learn(new - again)
-        return [self._joined(words, text) for words, text in zip(split, texts)]
-
-    def _joined(self, words: list[str], text: str) -> np.ndarray:
+                ids = self._ids(piece) if piece == "\n" or word.split() == [word] else None
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(self) > CACHED_WORDS:  # words in use come back from the older half
+            self.older = dict(self)
+            self.clear()
         try:
-            return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-        except TypeError:  # other white space than single spaces and line ends
-            return self._ids(text)
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else [""]
+            return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+        except TypeError:
+            return np.frombuffer(self._ids(text), "<u4")
 
 
 def process_encoder(model: str) -> WordEncoder:
@@ -204,14 +181,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             if writer is None:
                 name, system, path = new_file(folder, ".ids")
                 writer = TokenWriter(system.open_output_stream(path), bits)
-            for i in range(0, len(batch), 256):
-                rows, counts, first = batch.iloc[i:i + 256], [], writer.count
-                for ids in encoder.encode(rows["text"].tolist()):
-                    writer.add(ids)
-                    writer.add(end)
-                    counts.append(len(ids) + 1)
-                firsts = first + np.cumsum([0, *counts[:-1]])
-                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "part": part, "file": name, "first": firsts, "n_tokens": counts})
+            counts, first = [], writer.count
+            for text in batch["text"]:
+                ids = encoder.encode(text)
+                writer.add(ids)
+                writer.add(end)
+                counts.append(len(ids) + 1)
+            firsts = first + np.cumsum([0, *counts[:-1]])
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": part, "file": name, "first": firsts, "n_tokens": counts})
         if writer is not None:
             writer.close()
 
