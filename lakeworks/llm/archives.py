@@ -159,7 +159,8 @@ def look_up(keys: DataFrame, index_files: DataFrame, folder: str) -> DataFrame:
             yield rows.astype({"at": "int64", "length": "int64"})
 
     chosen = keys.select("key").where("key IS NOT NULL").distinct().mapInPandas(choose, "key string, index_file string")
-    return chosen.repartition("index_file").sortWithinPartitions("index_file", "key").mapInPandas(search, CAPTURE)
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chosen.repartition(tasks, "index_file").sortWithinPartitions("index_file", "key").mapInPandas(search, CAPTURE)
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
@@ -180,7 +181,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 found.append((page, int(http["Content-Length"]), base64.b32decode(digest).hex(), kind, other))
             yield pd.DataFrame(found, columns=["page", "payload_bytes", "payload_digest", "record_type", "other"])
 
-    rows = captures.repartition("file").sortWithinPartitions("file", "at").mapInPandas(
+    # a given number of tasks: the rows are small, what they point to is not
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = captures.repartition(tasks, "file").sortWithinPartitions("file", "at").mapInPandas(
         read, "page string, payload_bytes long, payload_digest string, record_type string, other string")
     return rows.select(F.expr("try_cast(page AS bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        F.expr("try_cast(other AS bigint)").alias("refers_to"))

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeworks.functions.shipping import ship_with_tasks
@@ -105,7 +106,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ).where(F.col("length") >= min_bytes).drop("run")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def cut_out(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Texts without their (start, length) byte spans."""
     out = []
