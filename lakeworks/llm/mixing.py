@@ -32,7 +32,7 @@ def capped_targets(sizes: list[int], weights: list[float], most_repeats: float)
         weight = sum(weights[i] for i in open_)
         full = {i for i in open_ if left * weights[i] / weight > most_repeats * sizes[i]}
         for i in full or open_:
-            targets[i] = most_repeats * sizes[i] if full else left * weights[i] / weight
+            targets[i] = float(most_repeats * sizes[i]) if full else left * weights[i] / weight
         if not full:
             break
         left -= sum(targets[i] for i in full)
@@ -80,7 +80,7 @@ def plan_mix(df: DataFrame, source: str, size: Column, key: Column, weights: tup
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most_repeats)
     passes = [int(t // s) if s else 0 for t, s in zip(targets, sizes)]
     goals = spark.createDataFrame(
-        [(r[0], s, t, p, t - p * s) for r, s, t, p in zip(sources, sizes, targets, passes)],
+        [(r[0], s, t, p, float(t - p * s)) for r, s, t, p in zip(sources, sizes, targets, passes)],
         "_source string, source_size long, target double, passes int, rest double")
 
     own = Window.partitionBy("_source")
