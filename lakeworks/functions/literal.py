@@ -1,59 +1,33 @@
-"""Python-style literals inside CSV cells, turned into JSON text.
-
-Film metadata stores lists and objects as Python literals: single-quoted strings, double
-quotes when a name holds an apostrophe, ``None`` for null.  Spark's JSON reader rejects a
-bare ``None`` and would null a whole list for it, so a small Arrow-batched pandas UDF rewrites
-each cell as canonical JSON (strict JSON first, then a Python literal); everything after that
-(typing, exploding, deduplicating) runs in the JVM.  A cell that does not parse as a whole
-(blank, null, cut off) becomes null and is counted as a reject by the callers.
+"""Python-style literals inside CSV cells, decoded in the JVM.
+
+Film metadata stores lists and objects with single-quoted strings, double quotes when a name holds
+an apostrophe, and ``None`` for null.  Spark's JSON reader takes either quote but no bare ``None``,
+so ``None`` outside quotes becomes ``null`` first.  A cell that is not exactly one value (blank, null,
+cut off, followed by more text) becomes null and is counted as a reject by the callers.
 """
 
 from __future__ import annotations
 
-import ast
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from lakeworks.functions.shipping import ship_with_tasks
-from pyspark.sql.types import StringType
-
-
-def literal_to_json_text(text: object) -> str | None:
-    """One cell: canonical JSON text of a JSON or Python literal, or None when it does not parse."""
-    if not isinstance(text, str):
-        return None
-    t = text.strip()
-    if not t:
-        return None
-    try:
-        obj = json.loads(t)
-    except ValueError:
-        try:
-            obj = ast.literal_eval(t)
-        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
-            return None
-    try:
-        return json.dumps(obj, ensure_ascii=False, allow_nan=False)
-    except (TypeError, ValueError):
-        return None
-
-
-@F.pandas_udf(StringType())
-def _literal_to_json(texts: pd.Series) -> pd.Series:
-    return texts.map(literal_to_json_text)
-
 
-def literal_json(col: str | Column) -> Column:
-    """The cell as JSON text; null when it does not parse."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _literal_to_json(c)
+#: Whatever stands before the next ``None`` outside quotes, then that ``None``.
+BEFORE_NONE = r"""\G((?:[^'"N]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|N(?!one\b))*+)None\b"""
 
 
 def literal_variant(col: str | Column) -> Column:
-    """The cell parsed into a VARIANT; null when it does not parse."""
-    return F.try_parse_json(literal_json(col))
+    """The cell parsed into a VARIANT; null when it does not parse.
+
+    The JSON reader ignores text after the first value, so the cell is read as the first element of
+    a list whose second and last must be an end mark.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    marked = F.concat(F.lit("["), F.regexp_replace(c, BEFORE_NONE, "$1null"), F.lit(',"end"]'))
+    parts = F.try_variant_get(F.from_json(marked, "variant"), "$", "array<variant>")
+    whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == "end")
+    return F.when(whole, F.get(parts, F.lit(0)))
 
 
-ship_with_tasks(__name__)
+def literal_json(col: str | Column) -> Column:
+    """The cell as JSON text; null when it does not parse."""
+    return F.to_json(literal_variant(col))

@@ -124,9 +124,3 @@ def json_array_rows(df: DataFrame, col: str, keep: tuple[str, ...], fields: dict
         else:
             out.append(number_at(e, path, kind).alias(name))
     return elems.where(F.schema_of_variant(e).startswith("OBJECT")).select(*keep, F.col(index).cast("int").alias(index), *out)
-
-
-def json_to_map(col: str | Column) -> Column:
-    """A JSON object held in text as a ``map<string,string>`` (nested values stay JSON text)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, "map<string,string>")

@@ -58,9 +58,3 @@ def reading_timestamp(time: str | Column) -> Column:
 def event_timestamp(df: DataFrame, time: str = "time", name: str = "recorded_time") -> DataFrame:
     """Append the parsed reading time as a timestamp column."""
     return df.withColumn(name, reading_timestamp(time))
-
-
-def date_parts(df: DataFrame, date: str = "date") -> DataFrame:
-    """Integer ``year`` and ``month`` of a ``yyyy-MM-dd`` date text; null when it does not parse."""
-    d = F.try_to_date(_col(date), "yyyy-MM-dd")
-    return df.withColumns({"year": F.year(d), "month": F.month(d)})

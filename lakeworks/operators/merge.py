@@ -7,6 +7,7 @@ these functions give the same answer for any format by rewriting the snapshot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,22 @@ from lakeworks.operators.series import latest_by_key
 
 
 def unique_source(source: DataFrame, keys: Sequence[str], order: Sequence[str] | None) -> DataFrame:
-    """One source row per key: the greatest in ``order``; without an order, equal rows collapse."""
+    """One source row per key: the greatest in ``order``.
+
+    Without an order equal rows collapse, and different rows of one key are an error.  Rows with a
+    null in their key match nothing and all stay.
+    """
     values = [c for c in source.columns if c not in keys and c not in (order or ())]
     if order:
         return latest_by_key(source, keys, values, order)
-    return source.select(*keys, *values).distinct()
+    rows = source.select(*keys, *values).distinct()
+    if not values:
+        return rows
+    keyless = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    apart = F.when(keyless, F.struct(*values)).alias("_apart")
+    one = rows.groupBy(*keys, apart).agg(F.count("*").alias("_n"), F.any_value(F.struct(*values)).alias("_v"))
+    conflict = F.raise_error(F.lit("different source rows for one key; give an order"))
+    return one.withColumn("_v", F.when(F.col("_n") > 1, conflict).otherwise(F.col("_v"))).select(*keys, "_v.*")
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -76,11 +88,6 @@ def merge_sequence(target: DataFrame, sources: Sequence[DataFrame], keys: Sequen
     return merge_upsert(target, stacked, keys, order=["_rank"])
 
 
-def merge_ranked(target: DataFrame, stacked: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
-    """Merge sources already stacked in one DataFrame with a ``rank`` column; the higher rank wins."""
-    return merge_upsert(target, stacked, keys, order=[rank])
-
-
 def delete_where(target: DataFrame, predicate: Column | str) -> DataFrame:
     """Remove rows where the predicate is true; a null predicate keeps the row."""
     p = F.expr(predicate) if isinstance(predicate, str) else predicate

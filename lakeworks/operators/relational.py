@@ -1,4 +1,4 @@
-"""Projections, filters, sorts, set operations and the dimension lookup join."""
+"""Point lookups, top rows, row counts of tables and the dimension lookup join."""
 
 from __future__ import annotations
 
@@ -9,40 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str], drop: Sequence[str] = ()) -> DataFrame:
-    """Select and rename: ``{source: target}``; columns in ``drop`` are left out."""
-    return df.select(*[F.col(s).alias(t) for s, t in mapping.items() if s not in drop])
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-
-
 def lookup_points(df: DataFrame, key: dict[str, object], time: str, times: Sequence[str]) -> DataFrame:
     """Rows of one key at a list of times, ordered by time.  Both predicates reach the scan."""
     cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in key.items()])
     return df.where(cond & F.col(time).isin(list(times))).orderBy(time)
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows of a sort; planned as a per-partition top-k and a final merge."""
     return df.orderBy(*order).limit(k)
 
 
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate by column name, keeping duplicates; missing columns become null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
-    """``UNION``: concatenate, then one distinct over the whole result."""
-    return union_all(dfs).distinct()
-
-
 def table_census(tables: dict[str, DataFrame], name: str = "table_name", count: str = "row_count") -> DataFrame:
     """One ``(name, row count)`` row per table, each count a separate aggregate over its table."""
     parts = [df.agg(F.count(F.lit(1)).alias(count)).select(F.lit(n).alias(name), count)
@@ -60,49 +37,3 @@ def join_lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[str], cols: Seq
     """
     one_per_key = dim.groupBy(*keys).agg(*[F.first(c).alias(c) for c in cols])
     return facts.join(one_per_key, on=list(keys), how="left")
-
-
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any ``n`` rows (only the count is defined)."""
-    return df.limit(n)
-
-
-def sql_query(spark, sql: str, views: dict[str, DataFrame]) -> DataFrame:
-    """Spark SQL over DataFrames registered under the given view names."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
-def format_columns(df: DataFrame, name: str, template: str, cols: Sequence[str]) -> DataFrame:
-    """Add a text column built from a ``printf``-style template, e.g. a request URL."""
-    return df.withColumn(name, F.format_string(template, *[F.col(c) for c in cols]))
-
-
-def join_key(df: DataFrame, name: str, cols: Sequence[str], sep: str = ":") -> DataFrame:
-    """Add a composite text key such as ``lat:lng:year:month``."""
-    return df.withColumn(name, F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]))
-
-
-def project_nested(df: DataFrame, paths: dict[str, str | tuple[str, str]]) -> DataFrame:
-    """Lift nested values to columns: ``{output: "struct.field"}`` or ``{output: (map_column, key)}``.
-
-    A missing map key gives null (``try_element_at``); struct paths are pruned at the scan.
-    """
-    cols = []
-    for name, path in paths.items():
-        if isinstance(path, tuple):
-            cols.append(F.try_element_at(F.col(path[0]), F.lit(path[1])).alias(name))
-        else:
-            cols.append(F.col(path).alias(name))
-    return df.select(*cols)
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Lenient casts: a value that does not fit its new type becomes null instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def filter_where(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows where the predicate (a column or SQL text) is true."""
-    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)

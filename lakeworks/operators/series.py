@@ -35,13 +35,3 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], values: Sequence[str], ord
     return (df.groupBy(*keys)
               .agg(F.max_by(packed, ordering).alias("_winner"))
               .select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in values]))
-
-
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], keep: str = "first") -> DataFrame:
-    """Keep one whole row per key: the least (``keep='first'``) or greatest row in ``order``."""
-    cols = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    packed = F.struct(*[F.col(c) for c in cols])
-    agg = F.min_by if keep == "first" else F.max_by
-    return (df.groupBy(*keys).agg(agg(packed, ordering).alias("_row"))
-              .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]))

@@ -215,7 +215,7 @@ def feed_monthly_summary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land message payloads as text lines, read them back as text, summarise per site-month as JSON."""
     out = work_dir(spark, "feed_monthly_summary_files")
     values = read_feed(spark, data_dir).where(F.col("value").isNotNull()) \
-        .select(F.col("value").cast("string").alias("value"))
+        .select(F.col("value").cast("string").alias("value")).where(F.try_parse_json("value").isNotNull())
     sink_text(values, f"{out}/lines")
     readings = decode_readings(scan_text(spark, f"{out}/lines"))
     summary = (readings.groupBy(F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),

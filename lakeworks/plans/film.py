@@ -268,8 +268,8 @@ def decode_raw(spark: SparkSession, meta: DataFrame, credits: DataFrame, keyword
 def catalog_rejects(meta: DataFrame, credits: DataFrame, keywords: DataFrame) -> DataFrame:
     """Every JSON-like cell that did not parse: source table, column, parent id and the raw text.
 
-    Takes the decoded tables of :func:`decode_raw`: a reject is a cell whose raw text is
-    present but whose JSON is null.
+    Takes the decoded tables of :func:`decode_raw`: a reject is a cell whose
+    JSON is null, a null cell too.
     """
     parts = []
     for table, df, cols in (("film_meta_raw", meta, META_LITERALS), ("film_credits_raw", credits, CREDITS_LITERALS),
@@ -277,8 +277,6 @@ def catalog_rejects(meta: DataFrame, credits: DataFrame, keywords: DataFrame) ->
         for c in cols:
             raw = F.col(f"{c}__raw")
             bad = F.col(c).isNull()
-            if c == "belongs_to_collection":
-                bad = bad & raw.isNotNull()
             if c == "genres":
                 bad = bad & F.trim(raw).startswith("[")
             parts.append(df.where(bad).select(F.lit(table).alias("source_table"), F.lit(c).alias("column_name"),

@@ -29,16 +29,9 @@ WAREHOUSE_SCHEMA = ("latitude double, longitude double, year string, month strin
                     "temperature_c double, temperature_f double")
 
 
-def reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                   spread: bool = True) -> DataFrame:
-    """The message log of ``data_dir`` as a stream from the earliest message.
-
-    A file log is read one task per file, and the log here is a single file; ``spread``
-    deals each micro-batch round-robin over the cores before decoding.  A broker source is
-    already split by topic partition and needs no spreading.
-    """
-    stream = feed_stream(spark, data_dir, glob=FEED_FILE, max_files_per_trigger=max_files_per_trigger)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+def reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The message log of ``data_dir`` as a stream from the earliest message."""
+    return feed_stream(spark, data_dir, glob=FEED_FILE, max_files_per_trigger=max_files_per_trigger)
 
 
 def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -46,21 +39,18 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
     return root, f"{root}/_checkpoint"
 
 
-LANDING_PARTITIONS = ("year", "month")
-
-
 def _land_restartable(spark: SparkSession, data_dir: str, job: str, fmt: str) -> str:
-    """Land the decoded stream with date parts, in year and month folders; run, stop and start
-    again from the checkpoint."""
+    """Land the decoded stream with date parts, run, stop and start again from the
+    checkpoint."""
     root, ckpt = _paths(spark, job)
     for _ in range(2):
         rows = J.with_parts(J.decoded(reading_stream(spark, data_dir)))
-        J.run_to_end(J.land(rows, f"{root}/out", ckpt, fmt=fmt, partition_by=LANDING_PARTITIONS))
+        J.run_to_end(J.land(rows, f"{root}/out", ckpt, fmt=fmt))
     return f"{root}/out"
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """A landed folder with its declared schema (year and month come from the folder names)."""
+    """A landed folder with its declared schema."""
     cols = [c.split(" ")[0] for c in PARTS_SCHEMA.split(", ")]
     return spark.read.schema(PARTS_SCHEMA).format(fmt).load(path).select(*cols)
 

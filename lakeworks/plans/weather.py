@@ -364,7 +364,7 @@ def doubled_2019_batch(target: DataFrame) -> DataFrame:
     """The 2019 readings with doubled temperature, plus the same rows moved to 2009."""
     doubled = target.where(F.col("time").startswith("2019")) \
                     .withColumn("temperature_2m", F.col("temperature_2m") * 2.0)
-    moved = doubled.withColumn("time", F.concat(F.lit("2009"), F.substring("time", 5, 1 << 20)))
+    moved = doubled.withColumn("time", F.concat(F.lit("2009"), F.expr("substring(time, 5)")))
     return doubled.unionByName(moved)
 
 

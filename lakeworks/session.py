@@ -97,12 +97,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint_dir_ready(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/_checkpoints")
-
-
 def run_jobs(actions, max_workers: int = 8) -> list:
     """Run independent Spark actions (zero-argument callables) from driver threads at once.
 

@@ -49,8 +49,13 @@ def sink_orc(df: DataFrame, path: str, mode: str = "errorifexists", files: int |
 
 
 def sink_text(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> str:
-    """One serialised record per line from a single string column."""
-    df.select(column).write.mode(check_mode(mode)).text(path)
+    """One serialised record per line from a single string column.
+
+    A line break inside a record becomes a space; in JSON it can only stand between tokens.
+    """
+    from pyspark.sql import functions as F
+
+    df.select(F.translate(column, "\r\n", "  ").alias(column)).write.mode(check_mode(mode)).text(path)
     return path
 
 

@@ -2,8 +2,8 @@
 
 The call itself is a function ``fetch(url) -> text`` passed in by the caller (the default
 uses HTTP), so the same job runs against a real service, a mirror or a stand-in.  Calls run
-inside ``mapInPandas`` tasks, so they spread over the cluster with the sites; each task
-spaces its calls by ``min_interval`` seconds to respect the service's rate limit.  A failed
+inside ``mapInPandas`` tasks, a given number of them; together they space their calls by
+``min_interval`` seconds on average to respect the service's rate limit.  A failed
 call yields one row with its error instead of stopping the job.  Responses are written once
 and read back, so the service is called once per site however many outputs follow.
 """
@@ -56,17 +56,17 @@ def _caller(fetch: Callable[[str], str], min_interval: float):
 
 
 def fetch_responses(sites: DataFrame, url_template: str, start: str, end: str,
-                    fetch: Callable[[str], str] = http_fetch, min_interval: float = 0.0,
+                    fetch: Callable[[str], str] = http_fetch, min_interval: float = 0.0, tasks: int = 16,
                     lat: str = "latitude", lng: str = "longitude") -> DataFrame:
     """One response row per distinct site with both coordinates; ``url_template`` takes
-    ``{lat}``, ``{lng}``, ``{start}`` and ``{end}``."""
+    ``{lat}``, ``{lng}``, ``{start}`` and ``{end}``.  ``tasks`` of them call at the same time."""
     requests = (sites.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
                 .select(F.col(lat).alias("site_latitude"), F.col(lng).alias("site_longitude")).distinct())
     template = F.lit(url_template)
     url = F.replace(F.replace(F.replace(F.replace(template, F.lit("{lat}"), F.col("site_latitude").cast("string")),
                                         F.lit("{lng}"), F.col("site_longitude").cast("string")),
                               F.lit("{start}"), F.lit(start)), F.lit("{end}"), F.lit(end))
-    return requests.withColumn("url", url).mapInPandas(_caller(fetch, min_interval), RESPONSE_SCHEMA)
+    return requests.withColumn("url", url).repartition(tasks).mapInPandas(_caller(fetch, min_interval * tasks), RESPONSE_SCHEMA)
 
 
 def responses_to_readings(responses: DataFrame, measures: tuple[str, ...] = ("temperature_2m",)) -> DataFrame:

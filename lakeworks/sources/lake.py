@@ -39,14 +39,6 @@ def managed_table(spark: SparkSession, name: str, schema: str, fmt: str = "parqu
     return spark.table(name)
 
 
-def list_tables(spark: SparkSession, database: str) -> list[str]:
-    return [t.name for t in spark.catalog.listTables(database)]
-
-
-def drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def bulk_load(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
     """Append a folder to ``table`` by column position, tolerating no bad value.
 

@@ -4,18 +4,19 @@ import json
 
 from pyspark.sql import functions as F
 
-from lakeworks.functions.literal import literal_json, literal_to_json_text
+from lakeworks.functions.literal import literal_json
 from lakeworks.operators import shred as S
 
 
-def test_literal_cells_become_canonical_json():
-    assert json.loads(literal_to_json_text("[{'id': 1, 'name': 'Drama'}, None]")) == [{"id": 1, "name": "Drama"}, None]
-    assert json.loads(literal_to_json_text('[{\'name\': "Lyr\'iwin", \'id\': None}]')) == [{"name": "Lyr'iwin", "id": None}]
-    assert json.loads(literal_to_json_text('[{"id": 2, "ok": true}]')) == [{"id": 2, "ok": True}]
-    assert json.loads(literal_to_json_text("{'a': True, 'b': 'Ünïcode 日本語'}")) == {"a": True, "b": "Ünïcode 日本語"}
-    assert literal_to_json_text("[]") == "[]"
-    for bad in (None, "", "   ", "[{'id': 1, 'name': 'Dra", "fenwinash haldar", "{'a': nan}"):
-        assert literal_to_json_text(bad) is None
+def test_literal_cells_become_json(spark):
+    good = [("[{'id': 1, 'name': 'Drama'}, None]", [{"id": 1, "name": "Drama"}, None]),
+            ('[{\'name\': "Lyr\'iwin None", \'id\': None}]', [{"name": "Lyr'iwin None", "id": None}]),
+            ('[{"id": 2, "ok": true}]', [{"id": 2, "ok": True}]), ("{'b': 'Ünïcode 日本語'}", {"b": "Ünïcode 日本語"}), ("[]", [])]
+    bad = [None, "", "   ", "[{'id': 1, 'name': 'Dra", "fenwinash haldar", "[1] x", "['x'], ['y']"]
+    cells = spark.createDataFrame([(i, t) for i, t in enumerate([t for t, _ in good] + bad)], "i int, cell string")
+    found = [r.j for r in cells.select("i", literal_json("cell").alias("j")).orderBy("i").collect()]
+    assert [json.loads(j) for j in found[:len(good)]] == [v for _, v in good]
+    assert found[len(good):] == [None] * len(bad)
 
 
 def test_elements_skip_nulls_and_type_fields_strictly(spark):
