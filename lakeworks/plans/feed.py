@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakeworks.functions.payload import decode_readings
 from lakeworks.functions.timeparts import month_of, year_of
@@ -18,6 +19,7 @@ from lakeworks.operators import aggregate as agg
 from lakeworks.operators.compare import dataset_diff, diff_summary, reconcile_counts
 from lakeworks.operators.relational import top_k
 from lakeworks.operators.series import latest_by_key
+from lakeworks.operators.staging import staged
 from lakeworks.session import work_dir
 from lakeworks.sinks.files import sink_csv, sink_json, sink_text
 from lakeworks.sources.feed import MESSAGE_ORDER, feed_readings, offset_range, read_feed
@@ -176,9 +178,10 @@ SELECT coalesce(a.year, b.year) AS year, coalesce(a.n, 0) AS rows_first, coalesc
 FROM a FULL OUTER JOIN b ON a.year IS NOT DISTINCT FROM b.year"""
 
 
-def _diff_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    left = latest_readings(spark, data_dir)
-    right = left.withColumn("temperature_2m", natural_log("temperature_2m"))
+def _diff_inputs(spark: SparkSession, data_dir: str, exact: bool) -> tuple[DataFrame, DataFrame]:
+    """The latest readings, written once so that the log is decoded once, and their log copy."""
+    left = staged(latest_readings(spark, data_dir), "diff_input")
+    right = left.withColumn("temperature_2m", natural_log("temperature_2m", exact))
     return left, right
 
 
@@ -188,7 +191,7 @@ DIFF_CELLS_SCHEMA = ("leftDatasetName string, rightDatasetName string, columnNam
 
 def dataset_diff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell rows comparing the latest readings with their log copy; written as CSV and read back."""
-    left, right = _diff_inputs(spark, data_dir)
+    left, right = _diff_inputs(spark, data_dir, exact=True)  # the last digit shows
     cells = dataset_diff(left, right, READING_KEY, ("readings", "readings_log"))
     out = work_dir(spark, "dataset_diff_cells")
     sink_csv(cells, out)
@@ -197,7 +200,7 @@ def dataset_diff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of both sides and the number of compared and differing cells of the log diff."""
-    left, right = _diff_inputs(spark, data_dir)
+    left, right = _diff_inputs(spark, data_dir, exact=False)
     cells = dataset_diff(left, right, READING_KEY, ("readings", "readings_log"))
     return diff_summary(left, right, cells)
 
@@ -281,7 +284,37 @@ SELECT latitude, longitude, substr(time, 1, 4) AS year, substr(time, 6, 2) AS mo
 FROM timed GROUP BY ALL"""
 
 
+def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each site-hour's temperature with the time it was valid.
+
+    A message starts a new version if its temperature differs from that of the message before it;
+    resent messages belong to the version they repeat.  The current version has no end.
+    """
+    readings = feed_readings(spark, data_dir, keep=MESSAGE_ORDER)
+    order = Window.partitionBy(*READING_KEY).orderBy(*MESSAGE_ORDER)
+    same = F.col("temperature_2m").eqNullSafe(F.lag("temperature_2m").over(order)) & (F.row_number().over(order) > 1)
+    versions = readings.withColumn("_new", (~same).cast("int")).withColumn("version", F.sum("_new").over(order))
+    each = versions.groupBy(*READING_KEY, "version").agg(
+        F.any_value("temperature_2m").alias("temperature_2m"), F.min("timestamp").alias("valid_from"), F.count("*").alias("messages"))
+    until = F.lead("valid_from").over(Window.partitionBy(*READING_KEY).orderBy("version"))
+    return each.select(*READING_KEY, "version", "temperature_2m", "valid_from", until.alias("valid_to"), "messages")
+
+
+READING_REVISION_HISTORY_SQL = "WITH " + FEED_SQL + """,
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND temperature_2m IS NOT DISTINCT FROM lag(temperature_2m) OVER w THEN 0 ELSE 1 END AS fresh
+  FROM feed WINDOW w AS (PARTITION BY latitude, longitude, time ORDER BY "timestamp", "partition", "offset")),
+numbered AS (
+  SELECT *, CAST(sum(fresh) OVER (PARTITION BY latitude, longitude, time ORDER BY "timestamp", "partition", "offset") AS BIGINT) AS version FROM marked),
+versions AS (
+  SELECT latitude, longitude, time, version, min(temperature_2m) AS temperature_2m, min("timestamp") AS valid_from, count(*) AS messages
+  FROM numbered GROUP BY ALL)
+SELECT latitude, longitude, time, version, temperature_2m, valid_from,
+       lead(valid_from) OVER (PARTITION BY latitude, longitude, time ORDER BY version) AS valid_to, messages
+FROM versions"""
+
 QUERIES = [
+    "reading_revision_history",
     "feed_row_count", "feed_readings_per_year", "feed_latest_by_key", "find_repeated_readings",
     "top_feed_readings", "hot_months_2022", "cold_months_2022", "hours_above_threshold",
     "feed_offset_range_read", "reconcile_copy_counts", "dataset_diff_cells", "dataset_diff_summary",

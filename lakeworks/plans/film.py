@@ -13,11 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.literal import literal_variant
+from lakeworks.functions.payload import integer_at, string_at
 from lakeworks.operators import shred as S
 from lakeworks.operators.privacy import fake_user_profiles as make_user_profiles
 from lakeworks.operators.relational import table_census
 from lakeworks.session import run_jobs, work_dir
-from lakeworks.sinks.files import sink_parquet
+from lakeworks.sinks.files import sink_csv_quoted, sink_parquet
+from lakeworks.sources.files import scan_csv_quoted
 from lakeworks.sources.lake import ensure_database, truncate_reload
 from lakeworks.sources.tables import read_table
 
@@ -415,6 +418,38 @@ def fake_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, users_table(read_table(spark, data_dir, "film_ratings_raw")), "fake_user_profiles")
 
 
+def film_csv_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the film metadata as quoted CSV files, read them back, and look up the keys of each
+    film's collection object."""
+    out = work_dir(spark, "film_csv_catalog")
+    meta = read_table(spark, data_dir, "film_meta_raw")
+    sink_csv_quoted(meta, out)
+    films = scan_csv_quoted(spark, out, ", ".join(f"`{c}` string" for c in meta.columns))
+    films = films.select(*[F.nullif(c, F.lit("")).alias(c) for c in meta.columns])
+    v = F.col("_collection")
+    texts = {f"collection_{k}": string_at(v, f"$.{k}") for k in ("name", "poster_path", "backdrop_path")}
+    return films.withColumn("_collection", literal_variant("belongs_to_collection")).withColumns(
+        {"collection_id": integer_at(v, "$.id", "int")} | texts).drop("_collection")
+
+
+def director_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, ratings and mean rating of every director.
+
+    A user's latest rating of a film counts.  Ratings are summed per film before they meet the crew
+    lists, so a film with very many ratings is one row there.
+    """
+    credits = S.parse_column(read_table(spark, data_dir, "film_credits_raw"), "crew", [S.integer_text("id", "bigint").alias("film")])
+    crew = S.project_fields(S.list_elements(credits, ["film"]), ["film"],
+                            {"director_id": ("$.id", "bigint"), "name": ("$.name", "string"), "job": ("$.job", "string")})
+    directed = crew.where("job = 'Director' AND director_id IS NOT NULL AND film IS NOT NULL").groupBy("director_id", "film").agg(F.min("name").alias("name"))
+    latest = read_table(spark, data_dir, "film_ratings_raw").groupBy("userId", F.col("movieId").alias("film")).agg(
+        F.max_by("rating", F.struct("timestamp", "rating")).alias("rating"))
+    rated = latest.groupBy("film").agg(F.count("rating").alias("n"), F.sum("rating").alias("total")).where("n > 0")
+    return directed.join(rated, "film", "left").groupBy("director_id").agg(
+        F.min("name").alias("name"), F.count("*").alias("films"), F.count("n").alias("rated_films"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
 SHRED_RATINGS_SQL = "SELECT CAST(userId AS INTEGER) AS user_id, CAST(movieId AS INTEGER) AS movie_id, rating FROM film_ratings_raw"
 
 SHRED_MOVIES_SQL = """SELECT
@@ -437,5 +472,5 @@ QUERIES = [
     "shred_movie_production_company", "shred_production_country", "shred_movie_production_country",
     "shred_spoken_language", "shred_movie_spoken_lang", "shred_genre", "shred_movie_genre", "shred_keywords",
     "shred_movie_keywords", "shred_cast", "shred_crew", "film_catalog_shred", "film_bulk_load_census",
-    "fake_user_profiles",
+    "fake_user_profiles", "film_csv_catalog", "director_scorecard",
 ]

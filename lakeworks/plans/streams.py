@@ -12,8 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from lakeworks.functions.payload import is_number, is_string
 from lakeworks.operators.changelog import extremes_changelog as changelog_of
+from lakeworks.operators.staging import staged
 from lakeworks.plans.feed import FEED_SQL as _FEED_SQL
 from lakeworks.plans.weather import HOT_SITE, READING_SCHEMA, READINGS_SQL, deduped_readings, weather_readings
 from lakeworks.session import work_dir
@@ -23,15 +26,18 @@ from lakeworks.sources.lake import LakeTable, layout_key
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import jobs as J
 
-FEED_FILE = "reading_feed.parquet"
+FEED_FILES = "reading_feed.parque[t]"
 PARTS_SCHEMA = READING_SCHEMA + ", year string, month string, day string, hour string"
 WAREHOUSE_SCHEMA = ("latitude double, longitude double, year string, month string, day string, hour string, "
                     "temperature_c double, temperature_f double")
 
 
 def reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log of ``data_dir`` as a stream from the earliest message."""
-    return feed_stream(spark, data_dir, glob=FEED_FILE, max_files_per_trigger=max_files_per_trigger)
+    """The message log of ``data_dir`` as a stream from the earliest message.
+
+    The path is a pattern, because a file stream takes a single file only as a match.
+    """
+    return feed_stream(spark, f"{data_dir.rstrip('/')}/{FEED_FILES}", max_files_per_trigger=max_files_per_trigger)
 
 
 def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -249,9 +255,44 @@ def extremes_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
+def start_landing(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", every_seconds: int = 120) -> StreamingQuery:
+    """Land any message stream (a topic, for example) with date parts, one batch per interval, until stopped."""
+    return J.land(J.with_parts(J.decoded(stream)), path, checkpoint, fmt, {"processingTime": f"{every_seconds} seconds"})
+
+
+def start_dead_letters(stream: DataFrame, table: str, checkpoint: str, every_seconds: int | None = 120) -> StreamingQuery:
+    """Append the messages that the landing jobs skip, with the reason, to a table.
+
+    One batch per interval until stopped; without an interval, whatever there is, then stop.
+    """
+    text = F.col("value").cast("string")
+    # the parser ignores text after the first value: an end mark shows that there is none
+    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    whole = F.is_valid_utf8(text) & (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == "end")
+    v = F.col("_json")
+    reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), "empty")
+              .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), "not_json")
+              .when(~(is_number(v, "$.latitude") & is_number(v, "$.longitude")), "no_site")
+              .when(~is_string(v, "$.time"), "no_time"))
+    skipped = stream.withColumn("_json", F.when(whole, F.get(parts, F.lit(0)))).withColumn("reason", reason).where("reason IS NOT NULL")
+    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else None
+    return J.append_table(skipped.select("topic", "partition", "offset", "timestamp", "key", "value", "reason"), table, checkpoint, trigger)
+
+
+def feed_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that hold no reading, with the reason; a restart adds nothing twice."""
+    root, ckpt = _paths(spark, "feed_dead_letters")
+    name = f"dead_letters_{uuid.uuid4().hex[:10]}"
+    LakeTable.create_empty(spark, name, f"{root}/table", "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, reason string")
+    for _ in range(2):
+        J.run_to_end(start_dead_letters(reading_stream(spark, data_dir), name, ckpt, every_seconds=None))
+    return spark.table(name)
+
+
 def extremes_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of each site's running maximum and minimum over the message log."""
-    readings = feed_readings(spark, data_dir, keep=MESSAGE_ORDER).where(F.col("temperature_2m").isNotNull())
+    # written once: the scan reads the readings several times
+    readings = staged(feed_readings(spark, data_dir, keep=MESSAGE_ORDER).where(F.col("temperature_2m").isNotNull()), "changelog_input")
     return changelog_of(readings, ["latitude", "longitude"], list(MESSAGE_ORDER), "temperature_2m")
 
 
@@ -341,6 +382,7 @@ SELECT latitude, longitude, CAST(2 * k + 1 AS BIGINT) AS seq, '+U' AS op, run_ma
 EXTREMES_CHANGELOG_STREAM_SQL = EXTREMES_CHANGELOG_SQL
 
 QUERIES = [
+    "feed_dead_letters",
     "feed_land_parquet", "feed_land_json", "feed_land_lake_table", "feed_monthly_stats_stream",
     "feed_running_extremes", "tumbling_week_counts", "tumbling_two_day_extremes", "feed_append_warehouse",
     "feed_fan_out", "feed_stream_merge", "feed_site_lookup_join", "mapped_decimal_ingest",

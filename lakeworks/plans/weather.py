@@ -7,8 +7,9 @@ document and array position, the shorter array padded with null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakeworks.functions.timeparts import event_timestamp, time_parts, year_of
 from lakeworks.functions.units import natural_log
@@ -337,7 +338,7 @@ EXTERNAL_TABLE_MIN_MAX_SQL = SITE_EXTREMES_SQL
 
 def log_perturbed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the readings with the temperature replaced by its natural log (a diff input)."""
-    r = weather_readings(spark, data_dir).withColumn("temperature_2m", natural_log("temperature_2m"))
+    r = weather_readings(spark, data_dir).withColumn("temperature_2m", natural_log("temperature_2m", exact=False))
     out = work_dir(spark, "log_perturbed_copy")
     sink_parquet(r, out)
     return spark.read.parquet(out)
@@ -422,7 +423,40 @@ SELECT latitude, longitude, time, temperature_2m FROM deduped WHERE substr(time,
 WEATHER_DOCS_TO_JSON_LINES_SQL = FLATTEN_WEATHER_DOCS_SQL
 READINGS_ORC_ROUND_TRIP_SQL = FLATTEN_WEATHER_DOCS_SQL
 
+REAL_TIME = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d$"
+
+
+def archive_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours that the archive lacks between each site's first and last hour.
+
+    An hour counts as present if any document gives it a temperature.
+    """
+    days = F.datediff(F.expr("try_to_date(substring(time, 1, 10), 'yyyy-MM-dd')"), F.lit("1970-01-01").cast("date"))
+    present = weather_readings(spark, data_dir).where(F.col("time").rlike(REAL_TIME) & F.col("temperature_2m").isNotNull() & ~F.isnan("temperature_2m"))
+    hours = present.select(*SITE_KEY, (days * 24 + F.substring("time", 12, 2).cast("int")).alias("hour")).where("hour IS NOT NULL").distinct()
+    later = F.lead("hour").over(Window.partitionBy(*SITE_KEY).orderBy("hour"))
+
+    def text(hour: Column) -> Column:
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hour / 24).cast("int"))
+        return F.format_string("%sT%02d:00", day.cast("string"), F.pmod(hour, F.lit(24)))
+
+    gaps = hours.withColumn("later", later).where("later > hour + 1")
+    return gaps.select(*SITE_KEY, text(F.col("hour") + 1).alias("gap_start"), text(F.col("later") - 1).alias("gap_end"),
+                       (F.col("later") - F.col("hour") - 1).cast("bigint").alias("hours"))
+
+
+ARCHIVE_GAP_RUNS_SQL = "WITH " + READINGS_SQL + """,
+hours AS (
+  SELECT DISTINCT latitude, longitude, date_trunc('hour', try_strptime(time, '%Y-%m-%dT%H:%M')) AS hour FROM readings
+  WHERE regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}') AND temperature_2m IS NOT NULL AND NOT isnan(temperature_2m)),
+pairs AS (
+  SELECT *, lead(hour) OVER (PARTITION BY latitude, longitude ORDER BY hour) AS later FROM hours WHERE hour IS NOT NULL)
+SELECT latitude, longitude, strftime(hour + INTERVAL 1 HOUR, '%Y-%m-%dT%H:00') AS gap_start,
+       strftime(later - INTERVAL 1 HOUR, '%Y-%m-%dT%H:00') AS gap_end, date_diff('hour', hour, later) - 1 AS hours
+FROM pairs WHERE later > hour + INTERVAL 1 HOUR"""
+
 QUERIES = [
+    "archive_gap_runs",
     "flatten_weather_docs", "weather_docs_to_json_lines", "document_site_list", "readings_time_parts",
     "monthly_reading_stats", "site_extremes_from_monthly", "month_extremes_from_monthly", "site_extremes",
     "site_temperature_stats", "site_reading_counts", "readings_per_latitude_month", "readings_per_site_year",

@@ -43,6 +43,14 @@ def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists", files: int |
     return path
 
 
+def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> str:
+    """Header CSV for any text: quotes are doubled, line breaks and outer spaces stay; null and empty text are the same."""
+    writer = _prepare(df, files).write.mode(check_mode(mode)).options(
+        header=True, quote='"', escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, quoteAll=True)
+    writer.csv(path)
+    return path
+
+
 def sink_orc(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> str:
     _prepare(df, files).write.mode(check_mode(mode)).orc(path)
     return path
