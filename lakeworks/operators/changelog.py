@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 
 def extremes_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                       chunk: str = "hour", names: tuple[str, str] = ("maxim", "minim")) -> DataFrame:
+                       chunk: str = "hour", names: tuple[str, str] = ("maxim", "minim"), start: DataFrame | None = None) -> DataFrame:
     """Rows ``(*keys, seq, op, maxim, minim)``; ``order[0]`` must be a timestamp used for chunking.
 
-    ``chunk`` is a ``date_trunc`` unit: it bounds the rows one task scans.
+    ``chunk`` is a ``date_trunc`` unit: it bounds the rows one task scans.  ``start`` continues an
+    earlier changelog: its maximum, minimum and number of ``changes`` per key.
     """
     keys, order = list(keys), list(order)
     hi, lo = names
@@ -31,6 +32,9 @@ def extremes_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     # Level 1: extremes of every chunk, then of all earlier chunks of the same key.
     summary = rows.groupBy(*ck).agg(F.max(value).alias("_cmax"), F.min(value).alias("_cmin"))
+    if start is not None:  # as a chunk before all others
+        begun = F.lit("0001-01-01").cast("timestamp").alias("_chunk")
+        summary = summary.unionByName(start.select(*keys, begun, F.col(hi).alias("_cmax"), F.col(lo).alias("_cmin")))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*ck, F.max("_cmax").over(earlier).alias("_pmax"),
                              F.min("_cmin").over(earlier).alias("_pmin"))
@@ -51,6 +55,8 @@ def extremes_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     # Sequence numbers: changes in earlier chunks plus the rank among this chunk's changes.
     counts = events.groupBy(*ck).agg(F.sum("_change").alias("_n"))
+    if start is not None:
+        counts = counts.unionByName(start.select(*keys, begun, F.col("changes").alias("_n")))
     counts = counts.select(*ck, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     rank_in_chunk = F.sum("_change").over(Window.partitionBy(*ck).orderBy(*order)
                                           .rowsBetween(Window.unboundedPreceding, 0))

@@ -25,6 +25,7 @@ from lakeworks.sources.feed import MESSAGE_ORDER, feed_readings, feed_stream
 from lakeworks.sources.lake import LakeTable, layout_key
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import jobs as J
+from lakeworks.streaming.changelog import changelog_each_batch, read_changelog
 
 FEED_FILES = "reading_feed.parque[t]"
 PARTS_SCHEMA = READING_SCHEMA + ", year string, month string, day string, hour string"
@@ -162,9 +163,9 @@ def feed_append_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stream to three routes, each with its own checkpoint: a projection folder, a warehouse
-    table and the 2-day window aggregate.  Returns the projection route."""
+def fan_out(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """One stream to three routes, each with its own checkpoint: a projection folder (``raw``), a
+    ``warehouse`` table and the 2-day ``windows``."""
     root = work_dir(spark, "feed_fan_out")
     name = f"fan_out_warehouse_{uuid.uuid4().hex[:10]}"
     LakeTable.create_empty(spark, name, f"{root}/warehouse", WAREHOUSE_SCHEMA)
@@ -180,7 +181,13 @@ def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     for q in queries:  # the three routes run side by side; wait for each to drain
         J.run_to_end(q)
-    return spark.read.schema(WAREHOUSE_SCHEMA).parquet(f"{root}/projection")
+    raw = spark.read.schema(WAREHOUSE_SCHEMA).parquet(f"{root}/projection")
+    return {"raw": raw, "warehouse": spark.table(name), "windows": agg_table.read()}
+
+
+def feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the stream to three sinks at once and return the raw projection."""
+    return fan_out(spark, data_dir)["raw"]
 
 
 def feed_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,14 +252,12 @@ def publish_reading_events(spark: SparkSession, data_dir: str, generated_time: s
 
 
 def extremes_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running-extremes changelog produced by a stateful stream over the message log."""
-    from lakeworks.streaming.changelog import stream_extremes_changelog
+    """The running-extremes changelog produced by a stream over the message log."""
 
     root, ckpt = _paths(spark, "extremes_changelog_stream")
     readings = J.decoded(reading_stream(spark, data_dir), keep=MESSAGE_ORDER)
-    rows = stream_extremes_changelog(readings, J.SITE_KEY, list(MESSAGE_ORDER), "temperature_2m")
-    J.run_to_end(J.land(rows, f"{root}/out", ckpt))
-    return spark.read.parquet(f"{root}/out")
+    J.run_to_end(changelog_each_batch(readings, J.SITE_KEY, list(MESSAGE_ORDER), "temperature_2m", root, ckpt))
+    return read_changelog(spark, root)
 
 
 def start_landing(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", every_seconds: int = 120) -> StreamingQuery:

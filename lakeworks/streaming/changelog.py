@@ -1,66 +1,46 @@
-"""The running-extremes changelog as a stateful stream.
+"""The running-extremes changelog of a stream.
 
-Per key the state holds the running maximum, minimum and the last sequence number.  Each
-micro-batch hands a key's new rows to a pandas function, which sorts them by the order
-columns, folds them into the state with vectorised cumulative max/min and emits ``+I`` for a
-key's first value and a ``-U``/``+U`` pair whenever an extreme changes.  Rows are appended
-to the sink, so the output is the changelog itself; the stream follows arrival order across
-batches, and equals the batch changelog when messages arrive in order.
+Every micro-batch is scanned like a batch log, in chunks, so a hot key's messages never meet in one
+task.  The scan continues from a small table of each key's maximum, minimum and number of changes after
+the batch before.  That table and the changes are kept by batch number, and a retried batch writes equal
+rows again, which the reader drops.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lakeworks.functions.shipping import ship_with_tasks
+from lakeworks.operators.changelog import extremes_changelog
+from lakeworks.operators.staging import staged
 
-STATE_SCHEMA = "maxim double, minim double, seq long"
 
+def changelog_each_batch(readings: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, folder: str,
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the changes ``(*keys, seq, op, maxim, minim)`` of every batch under ``folder``.
 
-def _fold(keys: Sequence[str], order: Sequence[str], value: str):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows[value].notna()].sort_values(list(order), kind="stable")
-        if rows.empty:
-            return
-        vals = rows[value].to_numpy(dtype="float64")
-        if state.exists:
-            hi0, lo0, seq = state.get
-        else:
-            hi0, lo0, seq = vals[0], vals[0], 0
-        run_hi = np.maximum.accumulate(np.concatenate([[hi0], vals]))
-        run_lo = np.minimum.accumulate(np.concatenate([[lo0], vals]))
-        out = []
-        if not state.exists:
-            seq += 1
-            out.append((seq, "+I", hi0, lo0))
-        for i in range(1, len(run_hi)):
-            if run_hi[i] != run_hi[i - 1] or run_lo[i] != run_lo[i - 1]:
-                out.append((seq + 1, "-U", run_hi[i - 1], run_lo[i - 1]))
-                out.append((seq + 2, "+U", run_hi[i], run_lo[i]))
-                seq += 2
-        state.update((float(run_hi[-1]), float(run_lo[-1]), int(seq)))
-        if out:
-            frame = pd.DataFrame(out, columns=["seq", "op", "maxim", "minim"])
-            for i, k in enumerate(keys):
-                frame.insert(i, k, key[i])
-            yield frame
+    Batches follow each other in arrival order; the result equals the batch changelog when messages
+    arrive in the order of ``order``.
+    """
+    keys = list(keys)
 
-    return fold
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = staged(batch.where(F.col(value).isNotNull()).select(*keys, *order, value), "changelog_batch")
+        before = rows.sparkSession.read.parquet(f"{folder}/extremes/batch={batch_id - 1}").distinct() if batch_id else None
+        changes = staged(extremes_changelog(rows, keys, order, value, start=before), "changelog_changes")
+        changes.write.mode("append").parquet(f"{folder}/changes/batch={batch_id}")
+        now = changes.select(*keys, "maxim", "minim", F.floor(F.col("seq") / 2).alias("changes"))
+        now = now if before is None else now.unionByName(before)
+        now.groupBy(*keys).agg(F.max("maxim").alias("maxim"), F.min("minim").alias("minim"), F.max("changes").alias("changes")) \
+           .write.mode("append").parquet(f"{folder}/extremes/batch={batch_id}")
 
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-def stream_extremes_changelog(readings: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                              key_types: str = "latitude double, longitude double") -> DataFrame:
-    """Append-mode changelog rows ``(*keys, seq, op, maxim, minim)`` of a reading stream."""
-    out_schema = f"{key_types}, seq long, op string, maxim double, minim double"
-    cols = [*keys, *order, value]
-    return readings.select(*cols).groupBy(*keys).applyInPandasWithState(
-        _fold(list(keys), list(order), value), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
-
-ship_with_tasks(__name__)
+def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes of all batches, each once."""
+    return spark.read.parquet(f"{folder}/changes").drop("batch").distinct()

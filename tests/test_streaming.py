@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeworks.plans.streams import land_rate_limited
+from lakeworks.plans.streams import fan_out, land_rate_limited
 from lakeworks.sources.feed import feed_stream, feed_readings
 from lakeworks.streaming import jobs as J
 
@@ -37,8 +37,33 @@ def test_rate_limited_batches_stay_under_the_cap(spark, sf001, tmp_path):
     landed = land_rate_limited(spark, log, max_files_per_trigger=1)
     expected = feed_readings(spark, sf001).count()
     assert landed.count() == expected
-    sizes = [spark.read.parquet(os.path.join(log, f)).count() for f in os.listdir(log) if f.endswith(".parquet")]
-    assert max(sizes) <= 500
+    query = J.land(J.decoded(feed_stream(spark, log, max_files_per_trigger=1)), str(tmp_path / "batches"), str(tmp_path / "state"))
+    J.run_to_end(query)
+    sizes = [p["numInputRows"] for p in query.recentProgress]
+    assert 0 < max(sizes) <= 500 and sum(sizes) == spark.read.parquet(log).count()
+
+
+def test_changelog_continues_over_batches_and_restarts(spark, sf001, tmp_path):
+    from lakeworks.plans.streams import extremes_changelog
+    from lakeworks.sources.feed import MESSAGE_ORDER
+    from lakeworks.streaming.changelog import changelog_each_batch, read_changelog
+
+    feed = spark.read.parquet(os.path.join(sf001, "reading_feed.parquet")).orderBy(*MESSAGE_ORDER)
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    for part in (feed.limit(feed.count() // 2), feed.offset(feed.count() // 2)):
+        part.coalesce(1).write.mode("append").parquet(log)
+        stream = J.decoded(feed_stream(spark, log, max_files_per_trigger=1), keep=MESSAGE_ORDER)
+        J.run_to_end(changelog_each_batch(stream, J.SITE_KEY, list(MESSAGE_ORDER), "temperature_2m", out, str(tmp_path / "ckpt")))
+    expected = extremes_changelog(spark, sf001)
+    got = read_changelog(spark, out).select(expected.columns)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_fan_out_reaches_all_three_sinks(spark, sf001):
+    routes = fan_out(spark, sf001)
+    count = feed_readings(spark, sf001).count()
+    assert routes["raw"].count() == count and routes["warehouse"].count() == count
+    assert routes["windows"].count() > 0
 
 
 def test_landing_twice_from_one_checkpoint_keeps_one_copy(spark, sf001, tmp_path):
