@@ -17,9 +17,9 @@ from pyspark.sql import SparkSession
 
 
 def jobs() -> dict:
-    from lakeworks.plans import daily, feed, film, people, streams, weather
+    from lakeworks.plans import climate, daily, feed, film, people, streams, weather
 
-    return {name: getattr(m, name) for m in (weather, feed, daily, film, people, streams) for name in m.QUERIES}
+    return {name: getattr(m, name) for m in (weather, feed, daily, climate, film, people, streams) for name in m.QUERIES}
 
 
 def main(argv: list[str] | None = None) -> int:
