@@ -17,6 +17,7 @@ from lakeworks.functions.literal import literal_variant
 from lakeworks.functions.payload import integer_at, string_at
 from lakeworks.operators import shred as S
 from lakeworks.operators.privacy import fake_user_profiles as make_user_profiles
+from lakeworks.operators.recommend import recommend_unrated
 from lakeworks.operators.relational import table_census
 from lakeworks.session import run_jobs, work_dir
 from lakeworks.sinks.files import sink_csv_quoted, sink_parquet
@@ -432,6 +433,19 @@ def film_csv_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         {"collection_id": integer_at(v, "$.id", "int")} | texts).drop("_collection")
 
 
+def _latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's latest rating of each film; of simultaneous ones the higher."""
+    return read_table(spark, data_dir, "film_ratings_raw").groupBy("userId", F.col("movieId").alias("film")).agg(
+        F.max_by("rating", F.struct("timestamp", "rating")).alias("rating"))
+
+
+def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films of the catalogue that each user has not rated and would probably rate highest."""
+    films = read_table(spark, data_dir, "film_meta_raw").select(S.integer_text("id", "bigint").alias("item")).where("item IS NOT NULL")
+    ratings = _latest_ratings(spark, data_dir).toDF("user", "item", "rating")
+    return recommend_unrated(ratings, films).toDF("userId", "rank", "movieId", "score")
+
+
 def director_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films, ratings and mean rating of every director.
 
@@ -442,9 +456,7 @@ def director_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     crew = S.project_fields(S.list_elements(credits, ["film"]), ["film"],
                             {"director_id": ("$.id", "bigint"), "name": ("$.name", "string"), "job": ("$.job", "string")})
     directed = crew.where("job = 'Director' AND director_id IS NOT NULL AND film IS NOT NULL").groupBy("director_id", "film").agg(F.min("name").alias("name"))
-    latest = read_table(spark, data_dir, "film_ratings_raw").groupBy("userId", F.col("movieId").alias("film")).agg(
-        F.max_by("rating", F.struct("timestamp", "rating")).alias("rating"))
-    rated = latest.groupBy("film").agg(F.count("rating").alias("n"), F.sum("rating").alias("total")).where("n > 0")
+    rated = _latest_ratings(spark, data_dir).groupBy("film").agg(F.count("rating").alias("n"), F.sum("rating").alias("total")).where("n > 0")
     return directed.join(rated, "film", "left").groupBy("director_id").agg(
         F.min("name").alias("name"), F.count("*").alias("films"), F.count("n").alias("rated_films"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
