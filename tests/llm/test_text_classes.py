@@ -74,6 +74,22 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert {r.first_id: r.class_id for r in classes} == parent
 
 
+def with_changed_words(text, share, seed):
+    words = text.split()
+    for k in random.Random(seed).sample(range(len(words)), int(share * len(words))):
+        words[k] = f"new{seed}x{k}"
+    return " ".join(words)
+
+
+def test_copies_that_resemble_only_their_original_join_it(spark):
+    original = prose(700, 300)
+    rows = [(500, original)] + [(i, with_changed_words(original, 0.12, i)) for i in range(501, 901)]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sketches = {i: set(near_duplicates.order_sketches(near_duplicates.word_codes(t)).tolist()) for i, t in rows}
+    apart = [r.first_id for r in classes if r.class_id != 500]
+    assert len(classes) == 401 and not [i for i in apart if sketches[i] & sketches[500]], len(apart)
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(i, t, "x", "y") for i, t in near_duplicate_docs()]
     odd = [(900, None), (901, None), (902, ""), (903, ""), (904, "word"), (904, "word"), (None, "lone text"), (905, prose(99, 30_000))]
