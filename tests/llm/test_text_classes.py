@@ -90,6 +90,23 @@ def test_copies_that_resemble_only_their_original_join_it(spark):
     assert len(classes) == 401 and not [i for i in apart if sketches[i] & sketches[500]], len(apart)
 
 
+def test_pairs_down_to_the_stated_similarity_are_found(spark):
+    kinds = [(10, 0.1), (14, 0.15), (20, 0.2), (25, 0.2), (60, 0.2), (300, 0.15), (300, 0.2)]
+    rows = []
+    for k, (words, share) in enumerate(kinds):
+        for i in range(100):
+            # a word of its own for each place, so that only the two texts of a pair are alike
+            text = " ".join(f"w{k}x{i}x{j}" for j in range(words))
+            rows += [(1000 * k + 2 * i, text), (1000 * k + 2 * i + 1, with_changed_words(text, share, 1000 * k + i))]
+    middle = [f"m{j}" for j in range(10)]
+    rows += [(9000, " ".join(middle)), (9001, " ".join([*middle[:5], "other", *middle[6:]]))]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    class_of = {r.first_id: r.class_id for r in classes}
+    assert all(c in (i, i - i % 2) for i, c in class_of.items()) and class_of[9001] == 9000
+    found = [sum(class_of[1000 * k + 2 * i + 1] == 1000 * k + 2 * i for i in range(100)) for k in range(len(kinds))]
+    assert min(found) >= 90 and sum(found) >= 95 * len(kinds), found
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(i, t, "x", "y") for i, t in near_duplicate_docs()]
     odd = [(900, None), (901, None), (902, ""), (903, ""), (904, "word"), (904, "word"), (None, "lone text"), (905, prose(99, 30_000))]
