@@ -2,7 +2,8 @@
 
 A seed hashes the words at a few fixed offsets and skips the ones between, so a hit survives changes
 at the skipped places.  Seeds of the benchmark and of the documents are joined; each hit fixes how the
-two texts line up, and the aligned words around it decide.  Everything runs as SQL expressions.
+two texts line up, and the aligned words around it decide.  Short items have few seeds or none; they are cut into
+one piece more than words may differ, so that one piece is always whole.  Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from lakeworks.sources.tables import read_table
 #: Word offsets that each seed reads.
 MASKS = ((0, 1, 2, 4, 7, 10), (0, 3, 5, 6, 9, 10))
 SPAN = 11
+#: Items of up to so many words are also looked for by pieces.
+SHORT = 14
 #: Benchmark seeds broadcast at once (two longs and an int each); a larger benchmark takes several passes.
 SEEDS_A_PASS = 2_000_000
 
@@ -38,6 +41,25 @@ def seeds(df: DataFrame, words: str) -> DataFrame:
     return each.select(*keep, "pos", F.explode(F.array(*[f"s{m}" for m in range(len(MASKS))])).alias("seed"))
 
 
+def item_pieces(items: DataFrame, window: int, similarity: float) -> DataFrame:
+    """The pieces of short items: ``item_key``, ``item_pos``, ``length`` and ``seed``."""
+    width = F.least(F.lit(window), F.size("item_words"))
+    windows = items.where(F.size("item_words").between(1, SHORT)).select(
+        "item_key", "item_words", width.alias("width"), F.explode(F.sequence(F.lit(0), F.size("item_words") - width)).alias("start"))
+    parts = (F.col("width") - F.ceil(F.lit(similarity) * F.col("width") - 1e-9) + 1).cast("int")
+    cut = windows.withColumn("parts", F.least(parts, "width")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    first, last = (F.floor((F.col("part") + k) * F.col("width") / F.col("parts")).cast("int") for k in (0, 1))
+    return cut.select("item_key", "item_words", (F.col("start") + first).alias("item_pos"), (last - first).alias("length")).select(
+        "item_key", "item_pos", "length", F.xxhash64(F.slice("item_words", F.col("item_pos") + 1, F.col("length"))).alias("seed")).distinct()
+
+
+def runs_of_length(docs: DataFrame, length: int) -> DataFrame:
+    """All runs of ``length`` words: ``doc_key``, ``pos`` and ``seed``."""
+    places = F.when(F.size("words") >= length, F.transform(F.sequence(F.lit(0), F.size("words") - length), lambda i: F.struct(
+        i.alias("pos"), F.xxhash64(F.slice("words", i + 1, F.lit(length))).alias("seed"))))
+    return docs.select("doc_key", F.inline(places))
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text: str = "text", window: int = 13, similarity: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage.
@@ -45,15 +67,18 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     They share one if, lined up by a seed hit, ``window`` consecutive words of the item (all of it, if
     shorter) equal the document's in at least the share ``similarity``.  Columns: ``doc_key`` (hash of id
     and text), ``doc_id``, ``item_id`` and ``matched``, the most equal words of the item in one alignment.
-    Items under eleven words have no seed and match nothing; null and empty texts match nothing; repeated
-    rows give one pair.
+    Null and empty texts match nothing; repeated rows give one pair.
     """
     docs = docs.select(F.xxhash64(id_col, text_col).alias("doc_key"), F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
     items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(F.col(item_text)).alias("item_words")).distinct()
-    wanted = staged(seeds(items.select("item_id", "item_words", F.xxhash64("item_words").alias("item_key")), "item_words")
-                    .groupBy("seed", "item_key", F.col("pos").alias("item_pos")).agg(F.count("*").alias("n")).drop("n"), "benchmark_seeds")
+    keyed = items.select("item_id", "item_words", F.xxhash64("item_words").alias("item_key"))
+    pieces = staged(item_pieces(keyed, window, similarity), "benchmark_pieces")
+    wanted = staged(seeds(keyed, "item_words").select("seed", "item_key", F.col("pos").alias("item_pos"))
+                    .unionByName(pieces.drop("length")).distinct(), "benchmark_seeds")
     passes = max(1, -(-wanted.count() // SEEDS_A_PASS))
     of_docs = seeds(docs.select("doc_key", "words"), "words")
+    for row in pieces.select("length").distinct().collect():  # at most SHORT lengths
+        of_docs = of_docs.unionByName(runs_of_length(docs, row.length).select(of_docs.columns))
     hits = None
     for k in range(passes):
         part = wanted.where(F.pmod("seed", F.lit(passes)) == k)  # at most about SEEDS_A_PASS rows

@@ -136,7 +136,22 @@ def test_overlaps_tolerate_changed_words(spark):
     docs = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, seed int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     pairs = {(r.doc_id, r.item_id, r.matched) for r in decontamination.find_overlaps(docs, benchmark).collect()}
-    assert pairs == {(1, 1, 30), (2, 1, 28), (6, 2, 20)}
+    assert pairs == {(1, 1, 30), (2, 1, 28), (6, 2, 20), (8, 3, 2)}
     clean = decontamination.drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 7, 8]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 7]
     assert decontamination.find_overlaps(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_with_every_allowed_change(spark):
+    items = {n: [f"i{n}x{j}" for j in range(n)] for n in (1, 4, 5, 9, 10, 11, 13, 14)}
+    docs, expected = [], set()
+    for n, words in items.items():
+        allowed = 0 if n < 5 else 1 if n < 10 else 2
+        for places in [(), *((i,) for i in range(n)), *((i, j) for i in range(n) for j in range(i))]:
+            text = ["other" if k in places else w for k, w in enumerate(words)]
+            docs.append((len(docs), " ".join(["before", *text, "after"])))
+            if len(places) <= allowed:
+                expected.add((docs[-1][0], n, n - len(places)))
+    found = decontamination.find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.matched) for r in found.collect()} == expected
