@@ -62,7 +62,7 @@ def cuts(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per chunk: ``doc_id``, ``start`` and ``length`` in bytes, a 128-bit digest in ``d1`` and ``d2``, and
+    """One row per chunk: ``doc_id``, ``start`` and ``length`` in bytes, the text's ``size``, a 128-bit digest in ``d1`` and ``d2``, and
     whether the document has had the chunk before (``again``).  Null and empty texts have none."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -76,12 +76,12 @@ def chunk_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     both = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
                     again = np.ones(len(ends), bool)
                     again[np.unique(both[:, 0], return_index=True)[1]] = False
-                    parts.append(pd.DataFrame({"doc_id": doc, "start": starts, "length": ends - starts, "d1": both[:, 0], "d2": both[:, 1], "again": again}))
+                    parts.append(pd.DataFrame({"doc_id": doc, "start": starts, "length": ends - starts, "size": len(data), "d1": both[:, 0], "d2": both[:, 1], "again": again}))
                 if parts:
                     yield pd.concat(parts, ignore_index=True)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text <> ''")
-    return texts.mapInPandas(split, "doc_id long, start int, length int, d1 long, d2 long, again boolean")
+    return texts.mapInPandas(split, "doc_id long, start int, length int, size int, d1 long, d2 long, again boolean")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100) -> DataFrame:
@@ -89,21 +89,21 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A chunk's first place is in the document with the smallest id, and stays; every other place is a repeat.
     Repeats side by side form a run, and runs under ``min_bytes`` (stock phrases, licence lines) are left
-    alone.  ``first_id`` is the smallest document that had a chunk of the run first.  Rows with equal ids are
+    alone unless they are the whole text.  ``first_id`` is the smallest document that had a chunk of the run first.  Rows with equal ids are
     one document; documents without an id are passed over.
     """
     chunks = staged(chunk_table(docs, id_col, text_col), "chunks")
     repeated = staged(chunks.where("NOT again").groupBy("d1", "d2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
                       .where("first_id < last_id").drop("last_id"), "repeated_chunks")
     others = chunks.where("NOT again").join(repeated.hint("merge"), ["d1", "d2"]).where("doc_id > first_id")
-    columns = ["doc_id", "start", "length", "first_id"]
+    columns = ["doc_id", "start", "length", "size", "first_id"]
     repeats = others.select(columns).unionByName(chunks.where("again").withColumn("first_id", F.col("doc_id")).select(columns))
     # within a run, start minus the length of the repeats before it stays the same
     before = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     runs = repeats.withColumn("run", F.col("start") - F.coalesce(F.sum("length").over(before), F.lit(0)))
     return runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.sum("length").alias("length"), F.min("first_id").alias("first_id"), F.count("*").alias("chunks")
-    ).where(F.col("length") >= min_bytes).drop("run")
+        F.min("start").alias("start"), F.sum("length").alias("length"), F.min("first_id").alias("first_id"), F.count("*").alias("chunks"), F.max("size").alias("size")
+    ).where((F.col("length") >= min_bytes) | (F.col("length") == F.col("size"))).drop("run", "size")
 
 
 @F.pandas_udf(T.StringType())

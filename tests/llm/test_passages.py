@@ -93,3 +93,9 @@ def test_next_row_across_blocks(spark):
     rows = spark.createDataFrame([(k, f"t{k}") for k in keys], "key long, text string")
     out = {r.key: r.next_text for r in sketches.with_next(rows, "key", ["text"], lambda df: df).collect()}
     assert out == {k: f"t{n}" for k, n in zip(keys, keys[1:] + keys[:1])}
+
+
+def test_short_texts_that_are_copies_are_repeats(spark):
+    rows = [(1, "a short text"), (2, "a short text"), (3, "another text"), (4, "a short text")]
+    runs = chunks.repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.length, r.first_id) for r in runs} == {(2, 0, 12, 1), (4, 0, 12, 1)}
