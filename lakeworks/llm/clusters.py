@@ -129,7 +129,7 @@ def assign(x: np.ndarray, centroids: np.ndarray, cluster: np.ndarray, upper: np.
     return doubtful
 
 
-STATE = "block long, cluster binary, upper binary, lower binary, scanned long, moved array<struct<cluster:int,rows:long,total:array<long>>>, reach array<double>"
+STATE = "block long, cluster binary, upper binary, lower binary, scanned long, moved array<struct<cluster:int,sums:array<long>>>, reach array<double>"
 
 
 def assigned(blocks: DataFrame, state: DataFrame | None, centroids: np.ndarray, shift: np.ndarray, loosen: np.ndarray) -> DataFrame:
@@ -141,7 +141,7 @@ def assigned(blocks: DataFrame, state: DataFrame | None, centroids: np.ndarray,
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("block", pa.int64()), ("cluster", pa.binary()), ("upper", pa.binary()), ("lower", pa.binary()), ("scanned", pa.int64()),
-                            ("moved", pa.list_(pa.struct([("cluster", pa.int32()), ("rows", pa.int64()), ("total", pa.list_(pa.int64()))]))), ("reach", pa.list_(pa.float64()))])
+                            ("moved", pa.list_(pa.struct([("cluster", pa.int32()), ("sums", pa.list_(pa.int64()))]))), ("reach", pa.list_(pa.float64()))])
         for batch in batches:
             out = []
             for row in batch.to_pylist():
@@ -160,7 +160,7 @@ def assigned(blocks: DataFrame, state: DataFrame | None, centroids: np.ndarray,
                 for j in np.unique(np.concatenate((cluster[changed], old[changed]))).tolist():
                     came, went = x[changed[cluster[changed] == j]], x[changed[old[changed] == j]]
                     if j >= 0:
-                        moved.append({"cluster": j, "rows": len(came) - len(went), "total": (came.sum(axis=0) - went.sum(axis=0)).tolist()})
+                        moved.append({"cluster": j, "sums": [len(came) - len(went), *(came.sum(axis=0) - went.sum(axis=0)).tolist()]})
                 reach = np.zeros(k)
                 np.maximum.at(reach, cluster, upper)
                 out.append({"block": row["block"], "cluster": cluster.astype("<i4").tobytes(), "upper": upper.tobytes(), "lower": lower.tobytes(),
@@ -170,13 +170,11 @@ def assigned(blocks: DataFrame, state: DataFrame | None, centroids: np.ndarray,
     return in_buckets(rows.mapInArrow(step, STATE), "vector_bounds")
 
 
-def add_moves(state: DataFrame, counts: np.ndarray, totals: np.ndarray) -> None:
-    """Add to every cluster's count and component sums what moved into and out of it."""
-    moved = state.select(F.inline("moved"))
-    for r in moved.groupBy("cluster").agg(F.sum("rows").alias("rows")).collect():  # a row per cluster
-        counts[r.cluster] += r.rows
-    for r in moved.select("cluster", F.posexplode("total").alias("at", "part")).groupBy("cluster", "at").agg(F.sum("part").alias("part")).collect():
-        totals[r.cluster, r.at] += r.part
+def add_moves(state: DataFrame, sums: np.ndarray) -> None:
+    """Add to every cluster's row count and component sums what moved into and out of it."""
+    moved = state.select(F.inline("moved")).select("cluster", F.posexplode("sums").alias("at", "part"))
+    for r in moved.groupBy("cluster", "at").agg(F.sum("part").alias("part")).collect():  # a row per cluster and component
+        sums[r.cluster, r.at] += r.part
 
 
 def longest_reach(state: DataFrame, k: int) -> np.ndarray:
@@ -201,12 +199,12 @@ def cluster_vectors(vectors: DataFrame, centroids: np.ndarray, rounds: int = 10)
         return spark.createDataFrame([], f"id {id_type}, cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string")
     blocks = write_blocks(vectors)
     k, width = centroids.shape
-    counts, totals = np.zeros(k, np.int64), np.zeros((k, width), np.int64)
+    sums = np.zeros((k, 1 + width), np.int64)
     shift, loosen, state = np.zeros(k), np.zeros(k), None
     for _ in range(rounds):
         state = assigned(blocks, state, centroids, shift, loosen)
-        add_moves(state, counts, totals)
-        after = np.where(counts[:, None] > 0, totals // np.maximum(counts, 1)[:, None], centroids)
+        add_moves(state, sums)
+        after = np.where(sums[:, :1] > 0, sums[:, 1:] // np.maximum(sums[:, :1], 1), centroids)
         closer = drops(centroids, after, longest_reach(state, k))
         np.fill_diagonal(closer, 0)
         loosen = closer.max(axis=1)
@@ -214,10 +212,10 @@ def cluster_vectors(vectors: DataFrame, centroids: np.ndarray, rounds: int = 10)
         centroids = after
     state = assigned(blocks, state, centroids, shift, loosen)
     measured = staged(own_distances(blocks, state, centroids, id_type), "clustered_vectors")
-    sums = measured.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()
-    whole = sum(r.cluster_inertia for r in sums)
+    inertias = measured.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()
+    whole = sum(r.cluster_inertia for r in inertias)
     digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
-    facts = spark.createDataFrame([(r.cluster, r.cluster_inertia, whole, digests[r.cluster]) for r in sums],
+    facts = spark.createDataFrame([(r.cluster, r.cluster_inertia, whole, digests[r.cluster]) for r in inertias],
                                   "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return measured.join(facts, "cluster").select("id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
