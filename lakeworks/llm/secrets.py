@@ -323,11 +323,14 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and places of secrets in every document, with a digest of those that the patterns find."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    spans = F.col("secrets")
     found = add_secrets(docs, learn_tagger(docs)).select("doc_id", "secrets")
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind, *_ in PATTERNS]
-    base = F.filter(spans, lambda s: s["kind"] != LEARNED)
-    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans"))
+    counts = [count_kind(F.col("secrets"), kind).alias(f"n_{kind}") for kind, *_ in PATTERNS]
+    base = F.filter("secrets", lambda s: s["kind"] != LEARNED)
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
