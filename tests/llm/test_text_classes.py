@@ -1,6 +1,7 @@
 """Language identification, near-duplicates and decontamination on small made-up texts."""
 
 import random
+from collections import Counter
 
 from lakeworks.llm import decontamination, language, near_duplicates
 from lakeworks.operators.components import connected_components
@@ -107,6 +108,42 @@ def test_pairs_down_to_the_stated_similarity_are_found(spark):
     assert min(found) >= 90 and sum(found) >= 95 * len(kinds), found
 
 
+def test_pairs_grow_with_the_texts_of_a_group(spark, monkeypatch):
+    """Copies of an absent text; shared words then the same words in any order; a shared passage; pairs that share one too."""
+    rng, compared, write = random.Random(1), Counter(), near_duplicates.staged
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "candidates":
+            compared.update({r.kind: r["count"] for r in out.groupBy((out[0] / 100_000).cast("int").alias("kind")).count().collect()})
+        return out
+
+    def words(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    def changed(text, n):
+        own = dict(zip(rng.sample(range(len(text)), n), words(n)))
+        return [own.get(i, w) for i, w in enumerate(text)]
+
+    monkeypatch.setattr(near_duplicates, "staged", counted)
+    pairs = []
+    for size in (200, 800):
+        absent, start, passage, shared, mixed = words(100), words(40), words(78), words(60), words(60)
+        rows = [(i, changed(absent, 12)) for i in range(size)]
+        rows += [(100_000 + i, start + rng.sample(mixed, 60)) for i in range(size)] + [(200_000 + i, passage + words(22)) for i in range(size)]
+        for i in range(0, size, 2):
+            text = shared + words(40)
+            rows += [(300_000 + i, text), (300_001 + i, changed(text, 15))]
+        compared.clear()
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+        class_of = {r.first_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+        assert sum(class_of[i] == 0 for i in range(size)) >= 0.98 * size
+        assert all(class_of[k + i] == k + i for i in range(size) for k in (100_000, 200_000))
+        assert sum(class_of[300_001 + i] == 300_000 + i for i in range(0, size, 2)) >= 0.48 * size
+        pairs.append(dict(compared))
+    assert all(pairs[1][kind] < 6 * pairs[0][kind] for kind in range(4)), pairs
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(i, t, "x", "y") for i, t in near_duplicate_docs()]
     odd = [(900, None), (901, None), (902, ""), (903, ""), (904, "word"), (904, "word"), (None, "lone text"), (905, prose(99, 30_000))]
