@@ -15,7 +15,7 @@ from lakeworks.operators.staging import staged
 from lakeworks.sources.tables import read_table
 
 #: Word offsets that each seed reads.
-MASKS = ((0, 1, 2, 4, 7, 10), (0, 3, 5, 6, 9, 10))
+MASKS = ((0, 1, 2, 4, 7, 10), (0, 3, 5, 6, 9, 10), (0, 2, 3, 6, 7, 10))
 SPAN = 11
 #: Items of up to so many words are also looked for by pieces.
 SHORT = 14
@@ -69,7 +69,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     and text), ``doc_id``, ``item_id`` and ``matched``, the most equal words of the item in one alignment.
     Null and empty texts match nothing; repeated rows give one pair.
     """
-    docs = docs.select(F.xxhash64(id_col, text_col).alias("doc_key"), F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
+    docs = staged(docs.select(F.xxhash64(id_col, text_col).alias("doc_key"), F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words")), "document_words")
     items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(F.col(item_text)).alias("item_words")).distinct()
     keyed = items.select("item_id", "item_words", F.xxhash64("item_words").alias("item_key"))
     pieces = staged(item_pieces(keyed, window, similarity), "benchmark_pieces")
@@ -86,7 +86,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         hits = found if hits is None else hits.unionByName(found)
     hits = staged(hits.distinct(), "benchmark_hits")
 
-    aligned = hits.join(items.withColumn("item_key", F.xxhash64("item_words")), "item_key").join(docs, "doc_key")
+    hit = docs.join(hits.select("doc_key").distinct(), "doc_key", "left_semi")  # only these documents' words move
+    aligned = hits.join(items.withColumn("item_key", F.xxhash64("item_words")), "item_key").join(hit, "doc_key")
     same = F.transform("item_words", lambda w, i: (F.coalesce(F.get("words", i + F.col("shift")) == w, F.lit(False))).cast("int"))
     width = F.least(F.lit(window), F.size("item_words"))
     windows = F.transform(F.sequence(F.lit(1), F.size("item_words") - width + 1),

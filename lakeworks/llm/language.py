@@ -31,7 +31,7 @@ def letters_only(text: str) -> str:
 
 def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        excerpts: int = 128, excerpt_chars: int = 2000) -> dict[str, bytes]:
-    """One dictionary per language: the starts of at most ``excerpts`` labelled texts.
+    """One dictionary per language: pieces of at most ``excerpts`` labelled texts, from places fixed by the id hash.
 
     The texts are those with the smallest id hash in each of ``excerpts`` slots, so the sample is
     bounded by languages x ``excerpts`` x ``excerpt_chars`` characters, spread over the table, and
@@ -41,9 +41,10 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("pick"), F.col(text_col).alias("text")
     ).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").withColumn("slot", F.pmod("pick", F.lit(excerpts)))
     picks = rows.groupBy("lang", "slot").agg(F.min("pick").alias("pick"))
+    start = F.pmod("pick", F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     sample = (
         rows.join(F.broadcast(picks), ["lang", "slot", "pick"])  # at most languages x excerpts rows
-        .groupBy("lang", "slot").agg(F.min(F.substring("text", 1, excerpt_chars)).alias("text"))
+        .groupBy("lang", "slot").agg(F.min(F.substring(F.col("text"), start, F.lit(excerpt_chars))).alias("text"))
         .orderBy("lang", "slot").collect()
     )
     texts: dict[str, list[str]] = {}

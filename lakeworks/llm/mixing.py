@@ -92,7 +92,7 @@ def plan_mix(df: DataFrame, source: str, size: Column, key: Column, weights: tup
         "_miss", F.when(~F.col("_fits"), F.struct(F.abs(F.col("part") - F.col("_left")).alias("miss"), "_block")))
     nearest = F.min("_miss").over(own)
     last = (F.col("_miss") == nearest) & (nearest["miss"] < F.col("_left"))
-    drawn = drawn.withColumn("copies", F.col("passes") + F.when(F.col("_fits") | F.coalesce(last, F.lit(False)), 1).otherwise(0))
+    drawn = drawn.withColumn("copies", F.least(F.lit(most_repeats), F.col("passes") + F.when(F.col("_fits") | F.coalesce(last, F.lit(False)), 1).otherwise(0)))
 
     # block copies are dealt in order, first copies first, to the shards by their quotas
     counts = {r[0]: r[1] for r in drawn.groupBy("_source").agg(F.sum("copies")).collect()}

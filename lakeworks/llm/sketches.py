@@ -1,7 +1,8 @@
 """Document fingerprints that keep a fixed fraction of all shingle hashes.
 
 Because the same hashes survive in every text, fingerprints of texts of very different length compare
-well, and the fingerprint of a union is the union of fingerprints.  Everything runs as SQL expressions.
+well, and those of two texts together make up the fingerprint of their union.  A short text may have no such hash; it
+keeps its smallest one instead, which tells equal texts but no parts.  Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -46,8 +47,13 @@ def resemblance(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Part of the first fingerprint found in the second, 0 to 1; an empty one is contained."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    """Part of the first fingerprint found in the second, 0 to 1; an empty one is contained.
+
+    Null if the first text had no hash below the threshold, unless both keep the same one: longer texts drop such hashes.
+    """
+    stands_in = (F.size(a) == 1) & (F.get(a, F.lit(0)) >= 1 << 32)
+    shared = F.size(F.array_intersect(a, b))
+    return F.when(F.size(a) == 0, 1.0).when(~stands_in | (shared > 0), shared / F.size(a))
 
 
 def printed(fingerprint: Column) -> Column:

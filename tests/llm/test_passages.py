@@ -99,3 +99,46 @@ def test_short_texts_that_are_copies_are_repeats(spark):
     rows = [(1, "a short text"), (2, "a short text"), (3, "another text"), (4, "a short text")]
     runs = chunks.repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.start, r.length, r.first_id) for r in runs} == {(2, 0, 12, 1), (4, 0, 12, 1)}
+
+
+def plain_runs(rows, min_bytes):
+    """Repeated runs chunk by chunk, in the order of ids; ids are unique, but rows may repeat."""
+    first, runs = {}, []
+    for doc, text in sorted({r for r in rows if r[0] is not None and r[1]}):
+        data, at, run = text.encode(), 0, None
+        for end in chunks.cuts(np.frombuffer(data, np.uint8)).tolist():
+            chunk = data[at:end]
+            if chunk in first:
+                run = run or [doc, at, 0, doc, 0]
+                run[2:] = run[2] + len(chunk), min(run[3], first[chunk]), run[4] + 1
+            if run and (chunk not in first or end == len(data)):
+                runs += [tuple(run)] if run[2] >= min_bytes or run[2] == len(data) else []
+                run = None
+            first.setdefault(chunk, doc)
+            at = end
+    return sorted(runs)
+
+
+def test_repeated_runs_equal_a_plain_search(spark):
+    rows = texts() + [(40, noise(50, 1400)), (41, noise(50, 1400)), (41, noise(50, 1400)), (42, noise(50, 700) + noise(51, 100) + noise(50, 1400)[700:]), (43, "ab cd")]
+    docs = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, length string")
+    for least in (1, 100):
+        found = chunks.repeated_runs(docs, min_bytes=least).select("doc_id", "start", "length", "first_id", "chunks").collect()
+        assert sorted(map(tuple, found)) == plain_runs(rows, least)
+    assert (41, 0, len(noise(50, 1400).encode()), 40) in {r[:4] for r in map(tuple, found)}
+
+
+def test_two_texts_with_one_id_lose_only_their_own_repeats(spark):
+    one, two = noise(60, 600), "é" * 3 + noise(61, 300)
+    docs = spark.createDataFrame([(1, one), (2, two + one), (2, "ü" + noise(62, 500))], "doc_id long, text string")
+    left = sorted(r.text for r in chunks.without_repeats(docs).collect())
+    assert one in left and "ü" + noise(62, 500) in left
+    assert any(t.startswith(two[:250]) and len(t) < 450 for t in left)
+
+
+def test_parts_of_a_text_are_never_called_foreign(spark):
+    words = [f"w{i * 31}" for i in range(400)]
+    rows = [(" ".join(words[i:i + 8]), " ".join(words)) for i in range(0, 390, 3)]
+    df = sketches.add_fingerprint(sketches.add_fingerprint(spark.createDataFrame(rows, "part string, whole string"), "part", "a"), "whole", "b")
+    shares = [r[0] for r in df.select(sketches.containment(F.col("a"), F.col("b"))).collect()]
+    assert set(shares) == {1.0, None} and shares.count(1.0) > len(rows) / 2

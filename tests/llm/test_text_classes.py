@@ -192,3 +192,15 @@ def test_short_items_are_found_with_every_allowed_change(spark):
     found = decontamination.find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
                                           spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.matched) for r in found.collect()} == expected
+
+
+def test_every_passage_with_two_changed_words_is_found(spark):
+    item = [f"i{j}" for j in range(30)]
+    docs = []
+    for i in range(13):
+        for j in range(i):
+            passage = item[8:21]
+            passage[i] = passage[j] = "other"
+            docs.append((len(docs), " ".join(["before", *passage, "after"])))
+    found = decontamination.find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert found.count() == len(docs) == 78
