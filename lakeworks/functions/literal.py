@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeworks.functions.payload import END_MARK
+
 #: Whatever stands before the next ``None`` outside quotes, then that ``None``.
 BEFORE_NONE = r"""\G((?:[^'"N]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|N(?!one\b))*+)None\b"""
 
@@ -22,9 +24,9 @@ def literal_variant(col: str | Column) -> Column:
     a list whose second and last must be an end mark.
     """
     c = F.col(col) if isinstance(col, str) else col
-    marked = F.concat(F.lit("["), F.regexp_replace(c, BEFORE_NONE, "$1null"), F.lit(',"end"]'))
+    marked = F.concat(F.lit("["), F.regexp_replace(c, BEFORE_NONE, "$1null"), F.lit(f',"{END_MARK}"]'))
     parts = F.try_variant_get(F.from_json(marked, "variant"), "$", "array<variant>")
-    whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == "end")
+    whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == END_MARK)
     return F.when(whole, F.get(parts, F.lit(0)))
 
 

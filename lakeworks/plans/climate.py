@@ -39,7 +39,7 @@ def climate_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     without a message the latest document.  The series and the readings set aside become tables.
     """
     out = work_dir(spark, "climate_anomaly_report")
-    messages = feed_readings(spark, data_dir, keep=MESSAGE_ORDER).withColumn("from_message", F.lit(True))
+    messages = feed_readings(spark, data_dir, keep=MESSAGE_ORDER, need_time=False).withColumn("from_message", F.lit(True))
     documents = weather_readings(spark, data_dir, with_generation_time=True).withColumn("from_message", F.lit(False))
     readings = messages.unionByName(documents, allowMissingColumns=True).withColumn("usable", usable())
     run = uuid.uuid4().hex[:10]

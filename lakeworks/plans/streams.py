@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeworks.functions.payload import is_number, is_string
+from lakeworks.functions.payload import has_site, is_string, with_payload
 from lakeworks.operators.changelog import extremes_changelog as changelog_of
 from lakeworks.operators.staging import staged
 from lakeworks.plans.feed import FEED_SQL as _FEED_SQL
@@ -265,23 +265,27 @@ def start_landing(stream: DataFrame, path: str, checkpoint: str, fmt: str = "par
     return J.land(J.with_parts(J.decoded(stream)), path, checkpoint, fmt, {"processingTime": f"{every_seconds} seconds"})
 
 
-def start_dead_letters(stream: DataFrame, table: str, checkpoint: str, every_seconds: int | None = 120) -> StreamingQuery:
-    """Append the messages that the landing jobs skip, with the reason, to a table.
+def skipped_messages(messages: DataFrame) -> DataFrame:
+    """The messages that the landing jobs skip, with the ``reason``.
 
-    One batch per interval until stopped; without an interval, whatever there is, then stop.
+    The reason comes from a generator of one row or none, so that the payload is parsed once.
     """
-    text = F.col("value").cast("string")
-    # the parser ignores text after the first value: an end mark shows that there is none
-    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
-    whole = F.is_valid_utf8(text) & (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == "end")
-    v = F.col("_json")
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    v = F.col("_payload")
     reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), "empty")
               .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), "not_json")
-              .when(~(is_number(v, "$.latitude") & is_number(v, "$.longitude")), "no_site")
+              .when(~has_site(v), "no_site")
               .when(~is_string(v, "$.time"), "no_time"))
-    skipped = stream.withColumn("_json", F.when(whole, F.get(parts, F.lit(0)))).withColumn("reason", reason).where("reason IS NOT NULL")
+    return with_payload(messages, "value", columns).select(*columns, F.explode(F.filter(F.array(reason), lambda r: r.isNotNull())).alias("reason"))
+
+
+def start_dead_letters(stream: DataFrame, table: str, checkpoint: str, every_seconds: int | None = 120) -> StreamingQuery:
+    """Append the messages that the landing jobs skip, with the reason, to a table.
+
+    One batch per interval until stopped; without an interval, whatever there is, then stop.
+    """
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else None
-    return J.append_table(skipped.select("topic", "partition", "offset", "timestamp", "key", "value", "reason"), table, checkpoint, trigger)
+    return J.append_table(skipped_messages(stream), table, checkpoint, trigger)
 
 
 def feed_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

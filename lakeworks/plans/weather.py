@@ -423,7 +423,7 @@ SELECT latitude, longitude, time, temperature_2m FROM deduped WHERE substr(time,
 WEATHER_DOCS_TO_JSON_LINES_SQL = FLATTEN_WEATHER_DOCS_SQL
 READINGS_ORC_ROUND_TRIP_SQL = FLATTEN_WEATHER_DOCS_SQL
 
-REAL_TIME = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d$"
+REAL_TIME = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d\z"
 
 
 def archive_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:

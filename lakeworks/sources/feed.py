@@ -29,9 +29,9 @@ def read_feed(spark: SparkSession, data_dir: str, name: str = "reading_feed") ->
 
 
 def feed_readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (),
-                  with_generated_time: bool = False) -> DataFrame:
+                  with_generated_time: bool = False, need_time: bool = True) -> DataFrame:
     """Every valid reading message of the log, resent and corrected ones included."""
-    return decode_readings(read_feed(spark, data_dir), keep=keep, with_generated_time=with_generated_time)
+    return decode_readings(read_feed(spark, data_dir), keep=keep, with_generated_time=with_generated_time, need_time=need_time)
 
 
 def offset_range(feed: DataFrame, partition: int, start: int, end: int) -> DataFrame:

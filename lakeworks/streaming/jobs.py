@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeworks.functions.payload import decode_readings
+from lakeworks.functions.payload import decode_readings, reading_is_valid, with_payload
 from lakeworks.functions.timeparts import parse_utc, reading_timestamp, time_parts, year_of
 from lakeworks.functions.units import fahrenheit
 from lakeworks.operators.aggregate import monthly_stats
@@ -168,12 +168,9 @@ def mapped(stream: DataFrame, mapping: Sequence[tuple[str, str, str]], value: st
     type keeps every digit the producer wrote.  As in :func:`decode_readings`, the payload is
     parsed once and the projection is a zero-or-one-row generator.
     """
-    from lakeworks.functions.payload import parse_payload, reading_is_valid
-
     v = F.col("_payload")
     fields = F.struct(*[F.try_variant_get(v, path, typ).alias(name) for name, path, typ in mapping])
-    parsed = stream.select(parse_payload(value).alias("_payload"))
-    return parsed.select(F.inline(F.when(reading_is_valid(v), F.array(fields))))
+    return with_payload(stream, value, []).select(F.inline(F.when(reading_is_valid(v), F.array(fields))))
 
 
 ForeachBatch = Callable[[DataFrame, int], None]
