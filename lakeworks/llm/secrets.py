@@ -282,8 +282,11 @@ def learn_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     chosen = F.xxhash64(F.lit(13), F.col(id_col), F.col(text_col))
     start = F.pmod(chosen, F.greatest(F.length(text_col) - length, F.lit(1))).cast("int") + 1
-    rows = docs.where(F.col(text_col) != "").select(chosen.alias("order"), F.substring(F.col(text_col), start, F.lit(length)).alias("piece")).orderBy("order", "piece").limit(excerpts).collect()
-    return train(training_texts([r.piece for r in rows] or [""] * 100))
+    rows = docs.where(F.col(text_col) != "").select(chosen.alias("order"), F.substring(F.col(text_col), start, F.lit(length)).alias("piece"))
+    # the smallest hash of each slot is found first, so that only chosen pieces move
+    picks = rows.groupBy(F.pmod("order", F.lit(excerpts)).alias("slot")).agg(F.min("order").alias("order"))
+    found = rows.join(F.broadcast(picks), "order").groupBy("order").agg(F.min("piece").alias("piece")).orderBy("order").collect()
+    return train(training_texts([r.piece for r in found] or [""] * 100))
 
 
 # --------------------------------------------------------------------------- search

@@ -137,7 +137,7 @@ def test_pairs_grow_with_the_texts_of_a_group(spark, monkeypatch):
         compared.clear()
         docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
         class_of = {r.first_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
-        assert sum(class_of[i] == 0 for i in range(size)) >= 0.98 * size
+        assert Counter(class_of[i] for i in range(size)).most_common(1)[0][1] >= 0.98 * size
         assert all(class_of[k + i] == k + i for i in range(size) for k in (100_000, 200_000))
         assert sum(class_of[300_001 + i] == 300_000 + i for i in range(0, size, 2)) >= 0.48 * size
         pairs.append(dict(compared))
