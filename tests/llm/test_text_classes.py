@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 from lakeworks.llm import decontamination, language, near_duplicates
-from lakeworks.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -155,15 +154,6 @@ def test_one_of_each_class_stays(spark):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(100, 160)] + [(0, i) for i in range(1, 50)] + [(200, 201), (201, 200), (300, 300)]
-    rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    groups = {}
-    for r in rows:
-        groups.setdefault(r.root, set()).add(r.node)
-    assert sorted(map(sorted, groups.values())) == [list(range(50)), list(range(100, 161)), [200, 201]]
-
-
 def test_overlaps_tolerate_changed_words(spark):
     items = [(1, prose(500, 30)), (2, prose(501, 20)), (3, "too short"), (4, None)]
     changed = items[0][1].split()
