@@ -43,6 +43,16 @@ def test_rate_limited_batches_stay_under_the_cap(spark, sf001, tmp_path):
     assert 0 < max(sizes) <= 500 and sum(sizes) == spark.read.parquet(log).count()
 
 
+def test_folders_of_a_log_land_side_by_side(spark, sf001, tmp_path):
+    for name in ("one", "two"):
+        (tmp_path / name).mkdir()
+    landed = land_rate_limited(spark, [_segments(spark, sf001, tmp_path / name, 500) for name in ("one", "two")])
+    once = J.with_parts(feed_readings(spark, sf001))
+    twice = once.unionByName(once)
+    assert landed.count() == twice.count() and landed.exceptAll(twice).count() == 0
+    assert land_rate_limited(spark, []).columns == landed.columns
+
+
 def test_changelog_continues_over_batches_and_restarts(spark, sf001, tmp_path):
     from lakeworks.plans.streams import extremes_changelog
     from lakeworks.sources.feed import MESSAGE_ORDER
