@@ -5,7 +5,8 @@ occurrence number, and keeps them in text order.  Two texts with a common sketch
 order, which is what edit distance measures.  Among the texts of one sketch and of similar length, each is aligned with
 the one that has most in common with all others.  Those that differ from it may still resemble each other: they also
 get sketches of the word runs that it lacks.  In rounds, every text then meets another class's text for each of its
-sketches, and classes join, until no text of a sketch finds a link.  So the number of pairs grows with the number of texts, not with its square.
+sketches, and classes join, until no text of a sketch finds a link.  The number of these pairs grows with the number of texts,
+not with its square.  At the end all texts of a sketch that are still in different classes are compared, so no link between them is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ PARITIES = 1024
 BLOCK = 1000
 #: Texts that a text meets in a round for each of its sketches.
 MEETINGS = 2
+#: Rows of small groups that one task compares together in the end.
+ROWS_TOGETHER = 8000
 #: Sketches of what the best connected text of a group lacks.
 OUTSIDE = 24
 ODD = np.random.default_rng(5).integers(1 << 62, 1 << 63, SKETCHES + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -182,6 +185,35 @@ def keys_of_several_classes(keys: DataFrame, roots: DataFrame) -> DataFrame:
     return staged(rooted.join(several.select("key", F.ceil(F.col("size") / BLOCK).alias("blocks")).hint("merge"), "key"), "apart")
 
 
+def remaining_pairs(apart: DataFrame, facts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts with a common key in two classes that could align.
+
+    The blocks of a large group meet two by two, so a task never holds the whole group.
+    """
+    block, last = F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks") - 1
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda other: F.xxhash64("key", F.least(block, other), F.greatest(block, other)))
+    together = F.pmod("cell", F.lit(max(1, -(-apart.count() // ROWS_TOGETHER))))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["cell", "node"])
+        node, root, cell, words = (rows[c].to_numpy() for c in ("node", "root", "cell", "words"))
+        parities = np.stack(rows["parities"].to_list()).view(np.uint64)
+        found, first, step = [], np.arange(len(rows)), 0
+        while len(first):
+            step += 1
+            first = first[first + step < len(rows)]
+            first = first[cell[first] == cell[first + step]]
+            longer, shorter = (f(words[first], words[first + step]) for f in (np.maximum, np.minimum))
+            fit = (root[first] != root[first + step]) & (shorter >= similarity * longer)
+            a, edits = first[fit], (longer[fit] * (1 - similarity) + 1e-9).astype(np.int64)
+            a = a[np.bitwise_count(parities[a] ^ parities[a + step]).sum(axis=1) <= 2 * edits]
+            found.append(pd.DataFrame({"a": node[a], "b": node[a + step]}))
+        return pd.concat(found).drop_duplicates()  # texts meet for each common sketch
+
+    cells = apart.select("node", "root", F.explode(meets).alias("cell"))
+    return cells.join(facts, "node").groupBy(together).applyInPandas(compare, "a long, b long").distinct()
+
+
 def joined_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` and ``root`` after the classes on both sides of each link have joined."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -219,8 +251,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         x, y = (facts.select(F.col("node").alias(side), F.struct("words", "parities").alias(t)) for side, t in ((a, "x"), (b, "y")))
         return pairs.join(x, a).join(y, b).withColumn("alike", could_align("x", "y", similarity)).drop("x", "y")
 
-    def spelled(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        both = staged(pairs, "candidates").join(letters.toDF(a, "na", "la"), a).join(letters.toDF(b, "nb", "lb"), b)
+    def spelled(pairs: DataFrame, a: str, b: str, name: str = "candidates") -> DataFrame:
+        both = staged(pairs, name).join(letters.toDF(a, "na", "la"), a).join(letters.toDF(b, "nb", "lb"), b)
         both = both.withColumn("band", most_edits(F.greatest("na", "nb"), similarity))
         return both.withColumn("linked", F.expr("alike AND levenshtein(la, lb, band) >= 0"))
 
@@ -229,7 +261,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                  .select("node", "hub", "linked", F.when(F.col("t").isNotNull(), sketch_outside(F.coalesce("t.la", F.lit("")), F.coalesce("t.lb", F.lit("")))).alias("outside")), "met_hubs")
     roots = connected_components(met.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     outside = met.select("node", "hub", F.explode("outside").alias("value")).select(F.xxhash64("hub", "value").alias("key"), "node")
-    apart, turn = keys_of_several_classes(shared.select("key", "node").unionByName(outside), roots), 0
+    keys = shared.select("key", "node").unionByName(outside)
+    apart, turn = keys_of_several_classes(keys, roots), 0
     while True:
         links = staged(spelled(described(next_of_other_classes(apart, turn), "a", "b").where("alike"), "a", "b").where("linked").select("a", "b", "keys"), "links")
         if links.isEmpty():
@@ -237,6 +270,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         roots = joined_classes(roots, links)
         going_on = links.select(F.explode("keys").alias("key")).distinct()
         apart, turn = keys_of_several_classes(apart.join(going_on, "key", "left_semi").select("key", "node"), roots), turn + 1
+    remaining = remaining_pairs(keys_of_several_classes(keys, roots), facts, similarity).withColumn("alike", F.lit(True))
+    roots = joined_classes(roots, staged(spelled(remaining, "a", "b", "remaining").where("linked").select("a", "b"), "links"))
     firsts = roots.groupBy("root").agg(F.min("node").alias("class_id"))
     classes = roots.join(firsts, "root").select("node", "class_id")
     return nodes.join(classes, "node", "left").select("digest", F.col("node").alias("first_id"), F.coalesce("class_id", "node").alias("class_id"))

@@ -143,6 +143,16 @@ def test_pairs_grow_with_the_texts_of_a_group(spark, monkeypatch):
     assert all(pairs[1][kind] < 6 * pairs[0][kind] for kind in range(4)), pairs
 
 
+def test_every_remaining_pair_of_a_group_is_compared(spark):
+    """Texts with even ids could all be alike; they are in one group, in three blocks, each in a class of its own."""
+    rng = random.Random(6)
+    texts = [(i, 10, [7] * 16 if i % 2 == 0 else [rng.getrandbits(64) - 2**63 for _ in range(16)]) for i in range(120)]
+    facts = spark.createDataFrame(texts, "node long, words int, parities array<long>")
+    apart = spark.createDataFrame([(1, i, i, 3) for i in range(120)], "key long, node long, root long, blocks long")
+    pairs = near_duplicates.remaining_pairs(apart, facts, 0.8).collect()
+    assert sorted((min(p), max(p)) for p in pairs) == [(a, b) for a in range(0, 120, 2) for b in range(a + 2, 120, 2)]
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(i, t, "x", "y") for i, t in near_duplicate_docs()]
     odd = [(900, None), (901, None), (902, ""), (903, ""), (904, "word"), (904, "word"), (None, "lone text"), (905, prose(99, 30_000))]
