@@ -29,6 +29,16 @@ def _every(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def best_columns(scores: np.ndarray, best: int) -> np.ndarray:
+    """The columns of each row's ``best`` highest scores, highest first; of equal scores the first columns."""
+    best = min(best, scores.shape[1])
+    least = np.partition(scores, -best, axis=1)[:, -best, None]
+    row, column = np.nonzero(scores >= least)
+    order = np.lexsort((column, -scores[row, column], row))
+    starts = np.searchsorted(row, np.arange(len(scores)))
+    return column[order][starts[:, None] + np.arange(best)]
+
+
 def recommend_unrated(ratings: DataFrame, items: DataFrame, best: int = 10, rank: int = 12, regularisation: float = 0.05,
                       rounds: int = 10, seed: int = 7) -> DataFrame:
     """The ``best`` items with the highest predicted rating for every user: ``user``, ``rank``, ``item``, ``score``.
@@ -68,7 +78,7 @@ def recommend_unrated(ratings: DataFrame, items: DataFrame, best: int = 10, rank
         pairs = block[block["features"].isna()]
         pairs = pairs[pairs["item"].isin(item)]
         scores[np.searchsorted(user, pairs["user"]), np.searchsorted(item, pairs["item"])] = -np.inf
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :best]
+        top = best_columns(scores, best)
         found = pd.DataFrame({"user": np.repeat(user, top.shape[1]), "item": item[top].ravel(),
                               "score": np.take_along_axis(scores, top, axis=1).ravel().astype(float) + middle})
         return found[np.isfinite(found["score"])]

@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+
 from lakeworks.operators import recommend
+from lakeworks.operators.recommend import best_columns
 from lakeworks.plans import film
 
 
@@ -50,3 +53,12 @@ def test_every_user_gets_ten_films_or_all_that_are_left(spark, sf01):
         assert rows["movieId"].nunique() == len(rows) == min(10, len(left[user]))
         assert rows["rank"].tolist() == list(range(1, len(rows) + 1))
         assert rows["score"].notna().all() and rows["score"].is_monotonic_decreasing
+
+
+def test_best_columns_are_those_of_a_full_sort_without_its_time():
+    rng = np.random.default_rng(2)
+    for shape in ((50, 300), (20, 10), (5, 3)):
+        scores = rng.integers(0, 40, shape).astype(np.float32)
+        scores[rng.random(shape) < 0.3] = -np.inf
+        scores[0] = -np.inf
+        assert (best_columns(scores, 10) == np.argsort(-scores, axis=1, kind="stable")[:, :10]).all()
