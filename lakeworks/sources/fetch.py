@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from lakeworks.functions.shipping import ship_with_tasks
 from lakeworks.operators.series import flatten_series
 
+#: Responses that a task holds at a time; one can have hundreds of kilobytes.
+RESPONSES_TOGETHER = 16
+
 RESPONSE_SCHEMA = "site_latitude double, site_longitude double, url string, body string, error string"
 
 # Hourly history document returned by the service; the measure arrays run parallel to ``time``.
@@ -37,21 +40,22 @@ def http_fetch(url: str, timeout: float = 30.0) -> str:
 def _caller(fetch: Callable[[str], str], min_interval: float):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
-        for batch in batches:
-            bodies, errors = [], []
-            for url in batch["url"]:
-                wait = min_interval - (time.monotonic() - last)
-                if wait > 0:
-                    time.sleep(wait)
-                last = time.monotonic()
-                try:
-                    bodies.append(fetch(url))
-                    errors.append(None)
-                except Exception as exc:
-                    bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"site_latitude": batch["site_latitude"], "site_longitude": batch["site_longitude"],
-                                "url": batch["url"], "body": bodies, "error": errors})
+        for sites in batches:
+            for start in range(0, len(sites), RESPONSES_TOGETHER):
+                batch = sites.iloc[start:start + RESPONSES_TOGETHER]
+                bodies, errors = [], []
+                for url in batch["url"]:
+                    wait = min_interval - (time.monotonic() - last)
+                    if wait > 0:
+                        time.sleep(wait)
+                    last = time.monotonic()
+                    try:
+                        bodies.append(fetch(url))
+                        errors.append(None)
+                    except Exception as exc:
+                        bodies.append(None)
+                        errors.append(f"{type(exc).__name__}: {exc}")
+                yield batch[["site_latitude", "site_longitude", "url"]].assign(body=bodies, error=errors)
     return call
 
 

@@ -2,11 +2,12 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from lakeworks.operators.merge import merge_upsert
 from lakeworks.plans import feed, film, streams
-from lakeworks.sources.fetch import fetch_responses
+from lakeworks.sources.fetch import _caller, fetch_responses
 
 
 def _table(spark, rows, schema, folder, name):
@@ -83,3 +84,12 @@ def test_every_unreadable_cell_is_a_reject(spark):
     no_credits = spark.createDataFrame([], "id string, cast string, crew string, cast__raw string, crew__raw string")
     no_keywords = spark.createDataFrame([], "id string, keywords string, keywords__raw string")
     assert sorted(r.id for r in film.catalog_rejects(meta, no_credits, no_keywords).collect()) == ["1", "2"]
+
+
+def test_a_task_hands_on_responses_before_it_has_them_all():
+    called = []
+    sites = pd.DataFrame({"site_latitude": 1.0, "site_longitude": 2.0, "url": [str(i) for i in range(100)]})
+    parts = _caller(lambda url: called.append(url) or url, 0.0)(iter([sites]))
+    first = next(parts)
+    assert len(called) == len(first) <= 16
+    assert [*first["body"], *(b for part in parts for b in part["body"])] == list(sites["url"])
