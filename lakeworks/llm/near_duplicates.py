@@ -33,7 +33,7 @@ SKETCHES = 40
 #: word spoils all runs across it, so short texts use single words; both kinds cover the lengths between.
 KINDS = ((1, 3, 1, 24), (3, 2, 16, None))
 #: Bits that tell unlike texts apart before they are aligned.
-PARITIES = 1024
+PARITIES = 4096
 #: Texts of one common sketch that are put in order by a single task.
 BLOCK = 1000
 #: Texts that a text meets in a round for each of its sketches.
@@ -73,19 +73,24 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *kinds])
 
 
+def with_occurrence(runs: np.ndarray) -> np.ndarray:
+    """One hash per run and its occurrence number, so that repeated runs differ."""
+    order = np.argsort(runs, kind="stable")
+    ranked = runs[order]
+    first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+    at = np.arange(len(runs))
+    occurrence = np.empty(len(runs), np.uint64)
+    occurrence[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+    return mix(runs + occurrence * ODD[-1])
+
+
 def sketches_of_runs(words: np.ndarray, run: int, picked: int) -> np.ndarray:
     """``SKETCHES`` hashes, each of ``picked`` labelled runs of ``run`` words in text order."""
     n = len(words) - run + 1
     runs = np.full(n, run, np.uint64)
     for j in range(run):
         runs = mix(runs * ODD[-2] + words[j:j + n])
-    order = np.argsort(runs, kind="stable")
-    ranked = runs[order]
-    first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    at = np.arange(n)
-    occurrence = np.empty(n, np.uint64)
-    occurrence[order] = at - np.maximum.accumulate(np.where(first, at, 0))
-    labelled = mix(runs + occurrence * ODD[-1])
+    labelled = with_occurrence(runs)
     out = np.empty(SKETCHES, np.uint64)
     step = max(1, (1 << 20) // n)  # bounds the memory for a very long text
     take = min(picked, n)
@@ -99,30 +104,38 @@ def sketches_of_runs(words: np.ndarray, run: int, picked: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def word_parities(words: np.ndarray) -> np.ndarray:
-    """One bit for each of ``PARITIES`` groups of words: whether the text has an odd number of them."""
-    odd = np.bincount((words % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def word_letters(words: np.ndarray) -> str:
     """One letter per word (of 20,000), so that string distance counts words."""
     return (words % np.uint64(20_000) + np.uint64(0x4E00)).astype("<u2").tobytes().decode("utf-16-le")
 
 
 @F.pandas_udf(T.StructType().add("sketches", T.ArrayType(T.LongType())).add("words", T.IntegerType())
-              .add("parities", T.ArrayType(T.LongType())).add("letters", T.StringType()))
+              .add("letters", T.StringType()))
 def sketch(texts: pd.Series) -> pd.DataFrame:
     codes = [word_codes(t or "") for t in texts]
     return pd.DataFrame({"sketches": [order_sketches(c) for c in codes], "words": [len(c) for c in codes],
-                         "parities": [word_parities(c) for c in codes], "letters": [word_letters(c) for c in codes]})
+                         "letters": [word_letters(c) for c in codes]})
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def word_parities(letters: pd.Series) -> pd.Series:
+    """One bit for each of ``PARITIES`` groups of words, each occurrence in a group of its own: whether the text has an odd number of them."""
+    out = []
+    for text in letters:
+        words = with_occurrence(np.frombuffer(text.encode("utf-16-le"), "<u2").astype(np.uint64))
+        odd = np.bincount((words % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return pd.Series(out)
 
 
 def could_align(a: str, b: str, similarity: float) -> Column:
-    """Whether lengths and word parities allow an alignment; an edit changes at most two parities."""
-    longer = F.greatest(f"{a}.words", f"{b}.words")
-    changed = sum((F.bit_count(F.col(f"{a}.parities")[i].bitwiseXOR(F.col(f"{b}.parities")[i])) for i in range(PARITIES // 64)), F.lit(0))
-    return (F.least(f"{a}.words", f"{b}.words") >= F.lit(similarity) * longer) & (changed <= 2 * most_edits(longer, similarity))
+    """Whether lengths and word parities allow an alignment.
+
+    An edit changes at most two parities, and only one if it changes the length.
+    """
+    longer, shorter = (f(f"{a}.words", f"{b}.words") for f in (F.greatest, F.least))
+    changed = F.aggregate(F.zip_with(f"{a}.parities", f"{b}.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (shorter >= F.lit(similarity) * longer) & (changed + longer - shorter <= 2 * most_edits(longer, similarity))
 
 
 def most_edits(longer: Column, similarity: float) -> Column:
@@ -206,7 +219,7 @@ def remaining_pairs(apart: DataFrame, facts: DataFrame, similarity: float) -> Da
             longer, shorter = (f(words[first], words[first + step]) for f in (np.maximum, np.minimum))
             fit = (root[first] != root[first + step]) & (shorter >= similarity * longer)
             a, edits = first[fit], (longer[fit] * (1 - similarity) + 1e-9).astype(np.int64)
-            a = a[np.bitwise_count(parities[a] ^ parities[a + step]).sum(axis=1) <= 2 * edits]
+            a = a[np.bitwise_count(parities[a] ^ parities[a + step]).sum(axis=1) + (longer - shorter)[fit] <= 2 * edits]
             found.append(pd.DataFrame({"a": node[a], "b": node[a + step]}))
         return pd.concat(found).drop_duplicates()  # texts meet for each common sketch
 
@@ -214,6 +227,11 @@ def remaining_pairs(apart: DataFrame, facts: DataFrame, similarity: float) -> Da
     return cells.join(facts, "node").groupBy(together).applyInPandas(compare, "a long, b long").distinct()
 
 
+def texts_of(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that have a key, so that joins do not move all other texts too."""
+    return texts.join(keys.select("node").distinct(), "node", "left_semi")
+
+
 def joined_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` and ``root`` after the classes on both sides of each link have joined."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -244,14 +262,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     values = nodes.select("node", "words", F.explode("sketches").alias("value"))
     repeated = values.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     shared = staged(by_length(values.join(repeated.hint("merge"), "value"), similarity), "shared_sketches")
-    facts = nodes.select("node", "words", "parities")
-    letters = nodes.select("node", "words", "letters")
+    grouped = texts_of(shared, nodes.select("node", "words", "letters"))
+    grouped = staged(grouped.withColumn("parities", word_parities("letters")), "grouped_texts")
 
     def described(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        x, y = (facts.select(F.col("node").alias(side), F.struct("words", "parities").alias(t)) for side, t in ((a, "x"), (b, "y")))
+        x, y = (grouped.select(F.col("node").alias(side), F.struct("words", "parities").alias(t)) for side, t in ((a, "x"), (b, "y")))
         return pairs.join(x, a).join(y, b).withColumn("alike", could_align("x", "y", similarity)).drop("x", "y")
 
     def spelled(pairs: DataFrame, a: str, b: str, name: str = "candidates") -> DataFrame:
+        letters = grouped.select("node", "words", "letters")
         both = staged(pairs, name).join(letters.toDF(a, "na", "la"), a).join(letters.toDF(b, "nb", "lb"), b)
         both = both.withColumn("band", most_edits(F.greatest("na", "nb"), similarity))
         return both.withColumn("linked", F.expr("alike AND levenshtein(la, lb, band) >= 0"))
@@ -263,6 +282,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     outside = met.select("node", "hub", F.explode("outside").alias("value")).select(F.xxhash64("hub", "value").alias("key"), "node")
     keys = shared.select("key", "node").unionByName(outside)
     apart, turn = keys_of_several_classes(keys, roots), 0
+    grouped = staged(texts_of(apart, grouped), "texts_apart")  # the others are not compared again
     while True:
         links = staged(spelled(described(next_of_other_classes(apart, turn), "a", "b").where("alike"), "a", "b").where("linked").select("a", "b", "keys"), "links")
         if links.isEmpty():
@@ -270,7 +290,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         roots = joined_classes(roots, links)
         going_on = links.select(F.explode("keys").alias("key")).distinct()
         apart, turn = keys_of_several_classes(apart.join(going_on, "key", "left_semi").select("key", "node"), roots), turn + 1
-    remaining = remaining_pairs(keys_of_several_classes(keys, roots), facts, similarity).withColumn("alike", F.lit(True))
+    remaining = remaining_pairs(keys_of_several_classes(keys, roots), grouped.select("node", "words", "parities"), similarity).withColumn("alike", F.lit(True))
     roots = joined_classes(roots, staged(spelled(remaining, "a", "b", "remaining").where("linked").select("a", "b"), "links"))
     firsts = roots.groupBy("root").agg(F.min("node").alias("class_id"))
     classes = roots.join(firsts, "root").select("node", "class_id")

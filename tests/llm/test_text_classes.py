@@ -153,6 +153,20 @@ def test_every_remaining_pair_of_a_group_is_compared(spark):
     assert sorted((min(p), max(p)) for p in pairs) == [(a, b) for a in range(0, 120, 2) for b in range(a + 2, 120, 2)]
 
 
+def test_words_alone_tell_long_texts_with_a_common_passage_apart(spark):
+    """Texts of 700 words with 180 of their own, repeated words among them, are never alike; those with 130 changed words may be."""
+    rng = random.Random(8)
+    passage = [f"p{rng.randrange(250)}" for _ in range(520)]
+    rows = [(i, " ".join(passage + [f"q{rng.randrange(2000)}" for _ in range(180)])) for i in range(40)]
+    rows += [(100 + i, with_changed_words(rows[i][1], 0.185, i)) for i in range(40)]
+    s = near_duplicates.sketch("text")
+    texts = spark.createDataFrame(rows, "node long, text string").select("node", s.alias("s")).select("node", "s.words", near_duplicates.word_parities("s.letters").alias("parities"))
+    apart = texts.selectExpr("1L AS key", "node", "node AS root", "1L AS blocks")
+    pairs = {(min(p), max(p)) for p in near_duplicates.remaining_pairs(apart, texts, 0.8).collect()}
+    assert {(i, 100 + i) for i in range(40)} <= pairs
+    assert sum(b < 100 for _, b in pairs) < 40, len(pairs)
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(i, t, "x", "y") for i, t in near_duplicate_docs()]
     odd = [(900, None), (901, None), (902, ""), (903, ""), (904, "word"), (904, "word"), (None, "lone text"), (905, prose(99, 30_000))]
