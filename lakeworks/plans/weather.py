@@ -17,6 +17,7 @@ from lakeworks.operators import aggregate as agg
 from lakeworks.operators.relational import join_lookup, lookup_points
 from lakeworks.operators.series import flatten_series, latest_by_key
 from lakeworks.operators.merge import merge_metrics
+from lakeworks.operators.staging import staged
 from lakeworks.session import work_dir
 from lakeworks.sinks.files import copy_dataset, mapping_schema, sink_json, sink_orc, sink_parquet
 from lakeworks.sources.lake import LakeTable, ensure_database, external_table, layout_key
@@ -412,7 +413,8 @@ def yearly_merge_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
                                    partition_by="year")
     ranked = yearly_tables(deduped_readings(spark, data_dir)).withColumn("_rank", F.col("year").cast("int")) \
         .withColumn("year", layout_key(F.col("year"), "y"))
-    table.merge(ranked, READING_KEY, order=["_rank"])
+    # written first: a task then sorts its readings for one step at a time, and they are deduplicated once
+    table.merge(staged(ranked, "yearly_tables"), READING_KEY, order=["_rank"])
     return table.read().select(*READING_COLS)
 
 

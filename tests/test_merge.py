@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from lakeworks.operators.merge import delete_where, merge_metrics, merge_sequence, merge_upsert
+from lakeworks.plans import weather
 from lakeworks.sources.lake import LakeTable
 
 SCHEMA = "k string, v double, w string"
@@ -77,3 +78,20 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark, tmp_path):
     assert _rows(table.read()) == [("b", 2.0, "y2020"), ("d", 4.0, "y2009")]
     after = {r[0] for r in spark.sql("SHOW PARTITIONS partitioned_merge_test").collect()}
     assert before == {"p=y2019", "p=y2020"} and after == {"p=y2020", "p=y2009"}
+
+
+def test_yearly_tables_are_written_before_they_are_merged(spark, tmp_path, monkeypatch):
+    """The merge reads rows that are already deduplicated, so no task sorts for both steps at once (made-up documents)."""
+    docs = [(1.0, 2.0, g, (["2017-12-31T23:00", "2018-01-01T00:00", "2023-01-01T00:00", None], [g, 10 * g, None, 5.0])) for g in (1.0, 2.0, 2.0)]
+    schema = "latitude double, longitude double, generationtime_ms double, hourly struct<time: array<string>, temperature_2m: array<double>>"
+    spark.createDataFrame(docs, schema).write.parquet(f"{tmp_path}/weather_docs.parquet")
+    merge, plans = LakeTable.merge, []
+
+    def watched(table, source, *args, **kwargs):
+        plans.append(source._jdf.queryExecution().optimizedPlan().toString())
+        merge(table, source, *args, **kwargs)
+
+    monkeypatch.setattr(LakeTable, "merge", watched)
+    rows = weather.yearly_merge_sequence(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == [(1.0, 2.0, "2018-01-01T00:00", 20.0), (1.0, 2.0, "2023-01-01T00:00", None)]
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
