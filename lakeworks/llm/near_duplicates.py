@@ -117,6 +117,12 @@ def sketch(texts: pd.Series) -> pd.DataFrame:
                          "letters": [word_letters(c) for c in codes]})
 
 
+@F.pandas_udf(T.StringType())
+def spell(texts: pd.Series) -> pd.Series:
+    """The letters of ``sketch`` alone."""
+    return pd.Series([word_letters(word_codes(t)) for t in texts])
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def word_parities(letters: pd.Series) -> pd.Series:
     """One bit for each of ``PARITIES`` groups of words, each occurrence in a group of its own: whether the text has an odd number of them."""
@@ -256,13 +262,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # without an id, a text is known by a hash of its digest
     node = F.coalesce("id", F.abs(F.xxhash64("digest")))
     sketched = texts.withColumn("s", sketch("text")).groupBy("digest").agg(
-        F.min(node).alias("node"), F.first("s").alias("s"))
-    nodes = staged(sketched.select("node", "digest", "s.*"), "sketches")
+        F.min(node).alias("node"), F.first("s.sketches").alias("sketches"), F.first("s.words").alias("words"))
+    nodes = staged(sketched.select("node", "digest", "sketches", "words"), "sketches")
 
     values = nodes.select("node", "words", F.explode("sketches").alias("value"))
     repeated = values.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     shared = staged(by_length(values.join(repeated.hint("merge"), "value"), similarity), "shared_sketches")
-    grouped = texts_of(shared, nodes.select("node", "words", "letters"))
+    # letters take more room than sketches, and most texts share no sketch and need none
+    grouped = staged(texts_of(shared, nodes.select("node", "digest", "words")), "texts_to_spell")
+    letters = texts.select("digest", "text").join(grouped, "digest", "left_semi").withColumn("letters", spell("text"))
+    grouped = grouped.join(letters.groupBy("digest").agg(F.first("letters").alias("letters")), "digest").drop("digest")
     grouped = staged(grouped.withColumn("parities", word_parities("letters")), "grouped_texts")
 
     def described(pairs: DataFrame, a: str, b: str) -> DataFrame:

@@ -143,6 +143,23 @@ def test_pairs_grow_with_the_texts_of_a_group(spark, monkeypatch):
     assert all(pairs[1][kind] < 6 * pairs[0][kind] for kind in range(4)), pairs
 
 
+def test_only_texts_with_a_common_sketch_are_spelled(spark, monkeypatch):
+    """Thirty texts without a like, a text in two copies, and one that resembles it; ids may repeat."""
+    write, written = near_duplicates.staged, {}
+
+    def watched(df, name):
+        return written.setdefault(name, write(df, name))
+
+    monkeypatch.setattr(near_duplicates, "staged", lambda df, name: watched(df, name) if name in ("sketches", "grouped_texts") else write(df, name))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(50))) for i in range(30)]
+    text = prose(40, 50)
+    rows += [(40, text), (41, text), (42, with_changed_words(text, 0.04, 1)), (42, None)]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.first_id: r.class_id for r in classes} == {i: i for i in range(30)} | {40: 40, 42: 40}
+    assert "letters" not in written["sketches"].columns
+    assert sorted((r.node, len(r.letters)) for r in written["grouped_texts"].collect()) == [(40, 50), (42, 50)]
+
+
 def test_every_remaining_pair_of_a_group_is_compared(spark):
     """Texts with even ids could all be alike; they are in one group, in three blocks, each in a class of its own."""
     rng = random.Random(6)
