@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from lakeworks.functions.shipping import ship_with_tasks
 from lakeworks.operators.components import connected_components
+from lakeworks.operators.prefilter import likely_matches
 from lakeworks.operators.staging import staged
 from lakeworks.sources.tables import read_table
 
@@ -235,7 +236,7 @@ def remaining_pairs(apart: DataFrame, facts: DataFrame, similarity: float) -> Da
 
 def texts_of(keys: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``texts`` that have a key, so that joins do not move all other texts too."""
-    return texts.join(keys.select("node").distinct(), "node", "left_semi")
+    return likely_matches(texts, "node", keys).join(keys.select("node").distinct(), "node", "left_semi")
 
 
 def joined_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -270,7 +271,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = staged(by_length(values.join(repeated.hint("merge"), "value"), similarity), "shared_sketches")
     # letters take more room than sketches, and most texts share no sketch and need none
     grouped = staged(texts_of(shared, nodes.select("node", "digest", "words")), "texts_to_spell")
-    letters = texts.select("digest", "text").join(grouped, "digest", "left_semi").withColumn("letters", spell("text"))
+    letters = likely_matches(texts.select("digest", "text"), "digest", grouped).select("digest", spell("text").alias("letters"))
     grouped = grouped.join(letters.groupBy("digest").agg(F.first("letters").alias("letters")), "digest").drop("digest")
     grouped = staged(grouped.withColumn("parities", word_parities("letters")), "grouped_texts")
 
@@ -279,8 +280,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pairs.join(x, a).join(y, b).withColumn("alike", could_align("x", "y", similarity)).drop("x", "y")
 
     def spelled(pairs: DataFrame, a: str, b: str, name: str = "candidates") -> DataFrame:
-        letters = grouped.select("node", "words", "letters")
-        both = staged(pairs, name).join(letters.toDF(a, "na", "la"), a).join(letters.toDF(b, "nb", "lb"), b)
+        letters, both = grouped.select("node", "words", "letters"), staged(pairs, name)
+        la, lb = (likely_matches(letters.toDF(end, f"n{x}", f"l{x}"), end, both) for end, x in ((a, "a"), (b, "b")))
+        both = both.join(la, a).join(lb, b)
         both = both.withColumn("band", most_edits(F.greatest("na", "nb"), similarity))
         return both.withColumn("linked", F.expr("alike AND levenshtein(la, lb, band) >= 0"))
 

@@ -1,6 +1,9 @@
 """Language identification, near-duplicates and decontamination on small made-up texts."""
 
+import contextlib
+import io
 import random
+import re
 from collections import Counter
 
 from lakeworks.llm import decontamination, language, near_duplicates
@@ -160,6 +163,28 @@ def test_only_texts_with_a_common_sketch_are_spelled(spark, monkeypatch):
     assert sorted((r.node, len(r.letters)) for r in written["grouped_texts"].collect()) == [(40, 50), (42, 50)]
 
 
+def test_texts_are_not_moved_to_find_those_to_spell(spark, monkeypatch):
+    """Without small tables to broadcast, the whole texts still meet no shuffle; only letters do."""
+    write, plans = near_duplicates.staged, {}
+
+    def watched(df, name):
+        said = io.StringIO()
+        with contextlib.redirect_stdout(said):
+            df.explain("formatted")
+        plans.setdefault(name, said.getvalue())
+        return write(df, name)
+
+    monkeypatch.setattr(near_duplicates, "staged", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates.near_duplicate_classes(spark.createDataFrame(near_duplicate_docs(), "doc_id long, text string"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans["grouped_texts"])
+    assert any("digest#" in columns for columns in moved) and not any("text#" in columns for columns in moved), moved
+
+
 def test_every_remaining_pair_of_a_group_is_compared(spark):
     """Texts with even ids could all be alike; they are in one group, in three blocks, each in a class of its own."""
     rng = random.Random(6)
