reading_revision_history: number versions in one shuffle

Symptom: The version history moved every message through three shuffles, 166 MB for 0.05 GB of messages.
Evidence: The plan had an exchange for the windows, one for grouping by version and one for the end of validity; almost every message is its own version, so grouping made nothing smaller.
Fix: The first message of a version now stands for it, and counts and ends of validity come from windows over the same partitioning and order. Minus zero still counts and prints as zero.
Effect: at 1 GB of input CPU 808 -> 727 s, shuffle 1.86 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 3685 -> 3051 s, shuffle 11.02 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 63 -> 73 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 996 -> 845 s, shuffle 1.86 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 52 -> 78 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -292,12 +292,17 @@ def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = feed_readings(spark, data_dir, keep=MESSAGE_ORDER)
     order = Window.partitionBy(*READING_KEY).orderBy(*MESSAGE_ORDER)
-    same = F.col("temperature_2m").eqNullSafe(F.lag("temperature_2m").over(order)) & (F.row_number().over(order) > 1)
-    versions = readings.withColumn("_new", (~same).cast("int")).withColumn("version", F.sum("_new").over(order))
-    each = versions.groupBy(*READING_KEY, "version").agg(
-        F.any_value("temperature_2m").alias("temperature_2m"), F.min("timestamp").alias("valid_from"), F.count("*").alias("messages"))
-    until = F.lead("valid_from").over(Window.partitionBy(*READING_KEY).orderBy("version"))
-    return each.select(*READING_KEY, "version", "temperature_2m", "valid_from", until.alias("valid_to"), "messages")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = readings.select(
+        "*", F.row_number().over(order).alias("_at"), F.lag("temperature_2m").over(order).alias("_before"), F.count("*").over(whole).alias("_all"))
+    # A version is represented by its first message.  Windows over one partitioning and order share one shuffle and sort;
+    # grouping by version would shuffle all messages again.
+    first = numbered.where((F.col("_at") == 1) | ~F.col("temperature_2m").eqNullSafe(F.col("_before")))
+    next_at = F.coalesce(F.lead("_at").over(order), F.col("_all") + 1)
+    return first.select(
+        *[(F.col(c) + 0.0).alias(c) for c in SITE_KEY],  # -0.0 and 0.0 are one site: both are given as 0.0
+        "time", F.row_number().over(order).cast("long").alias("version"), "temperature_2m", F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(order).alias("valid_to"), (next_at - F.col("_at")).alias("messages"))
 
 
 READING_REVISION_HISTORY_SQL = "WITH " + FEED_SQL + """,

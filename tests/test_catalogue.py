@@ -55,6 +55,20 @@ def test_messages_with_line_breaks_are_summarised(spark, tmp_path):
     assert [r["count"] for r in feed.feed_monthly_summary_files(spark, str(tmp_path)).collect()] == [1]
 
 
+def test_versions_of_readings_take_one_shuffle(spark, tmp_path):
+    reading = {"latitude": 0.0, "longitude": 2, "time": "2021-01-01T00:00"}
+    temperatures = [None, None, 5.0, 5.0, None, 5.0, 5]
+    values = [json.dumps(reading | {"latitude": -0.0 if i % 2 else 0.0, "temperature_2m": t}) for i, t in enumerate(temperatures)]
+    _messages(spark, tmp_path, [json.dumps(reading | {"longitude": -0.0, "temperature_2m": 1}), "broken", None, *values])
+    history = feed.reading_revision_history(spark, str(tmp_path))
+    rows = [(str(r.latitude), str(r.longitude), r.version, r.temperature_2m, r.valid_from.minute, r.valid_to and r.valid_to.minute, r.messages) for r in history.collect()]
+    assert sorted(rows, key=lambda r: (r[1], r[2])) == [
+        ("0.0", "0.0", 1, 1.0, 0, None, 1), ("0.0", "2.0", 1, None, 3, 5, 2), ("0.0", "2.0", 2, 5.0, 5, 7, 2), ("0.0", "2.0", 3, None, 7, 8, 1),
+        ("0.0", "2.0", 4, 5.0, 8, None, 2)]
+    plan = feed.reading_revision_history(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
 def test_landing_runs_on_any_stream_until_stopped(spark, tmp_path):
     _messages(spark, tmp_path / "log", [json.dumps({"latitude": 1.0, "longitude": 2.0, "time": "2021-01-01T00:00", "temperature_2m": 3.5})])
     query = streams.start_landing(streams.reading_stream(spark, str(tmp_path / "log")), f"{tmp_path}/out", f"{tmp_path}/state", every_seconds=1)
