@@ -173,8 +173,13 @@ def ends_of_chains(forms: DataFrame) -> DataFrame:
 
 
 def count_words(words: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
-    """``word`` and ``n`` of the words with enough characters and occurrences (input: a row per occurrence)."""
-    return words.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    """``word`` and ``n`` of the words with enough characters and occurrences (input: a row per occurrence).
+
+    Short words count as no occurrence.  A filter on the length would be pushed below the expressions that make the
+    words, and every word would be made several times.
+    """
+    counts = words.groupBy("word").agg(F.count_if(F.length("word") >= min_length).alias("n"))
+    return counts.where(F.col("n") >= max(min_count, 1))
 
 
 def words_of(text: Column, min_length: int = 1) -> Column:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.llm import spelling
 
@@ -59,3 +60,13 @@ def test_words_and_odd_rows(spark):
     assert set(map(tuple, spelling.count_words(one, 4).collect())) == {("kalom", 3), ("kalo", 7)}
     assert [tuple(r) for r in spelling.group_variants(spelling.count_words(one, 5)).collect()] == [("kalom", None, "kalom", 3, 0, None)]
     assert spelling.group_variants(spark.createDataFrame([(None, 3), ("", 4)], "word string, n long")).collect() == []
+
+
+def test_counted_words_are_made_once(spark):
+    texts = spark.createDataFrame([("KALOM kalom kal",), ("kal Kal",), ("",), (None,)], "text string")
+    split = texts.select(F.explode(F.split("text", " ")).alias("word")).unionByName(spark.createDataFrame([(None,)] * 3, "word string"))
+    words = split.select(spelling.lower_ascii(F.col("word")).alias("word"))
+    for min_count, expected in [(0, {("kalom", 2)}), (2, {("kalom", 2)}), (3, set())]:
+        assert set(map(tuple, spelling.count_words(words, 5, min_count).collect())) == expected
+    made = texts.select(spelling.lower_ascii(F.col("text")).alias("word"))
+    assert spelling.count_words(made)._jdf.queryExecution().executedPlan().toString().count("translate(") == 1
