@@ -113,7 +113,9 @@ def build_filters(words: DataFrame) -> Filters:
 def passing_forms(words: DataFrame, filters: Filters, letters: str) -> DataFrame:
     """``word``, ``n`` and the ``form_hash`` of each shorter or replaced form that the filters let pass.
 
-    Of two words that differ by a replaced letter, the one with the smaller letter makes the form, so a pair is met once.
+    Of two words that differ by a replaced letter, the one with the greater letter makes the form, so a pair is met once.
+    Most letters of a text are among the first of the alphabet, so this makes fewer forms than the other way round.  A
+    character outside the alphabet, which no form can contain, is replaced by the greater letters instead.
     """
     shared = words.sparkSession.sparkContext.broadcast(filters)
     alphabet = np.array(sorted(map(ord, letters)), np.uint64)
@@ -124,9 +126,10 @@ def passing_forms(words: DataFrame, filters: Filters, letters: str) -> DataFrame
         power, whole = powers(length), rolling_hash(codes)
         for i in range(0, length, max(1, FORMS // (count * len(alphabet)))):
             part = codes[:, i:i + max(1, FORMS // (count * len(alphabet))), None]
-            hashes = whole[:, None, None] + (alphabet - part) * power[i:i + part.shape[1], None]
-            word, place, letter = np.nonzero(shared.value.may_hold(length, hashes) & (alphabet > part))
-            yield word, hashes[word, place, letter]
+            word, place, letter = np.nonzero((alphabet < part) == np.isin(part, alphabet))
+            hashes = whole[word] + (alphabet[letter] - part[word, place, 0]) * power[i + place]
+            found = shared.value.may_hold(length, hashes)
+            yield word[found], hashes[found]
         before = np.cumsum(codes * power[:-1], axis=1, dtype=np.uint64)
         shorter = before - codes * power[:-1] + (whole[:, None] - before) * np.uint64(UNDO)
         first = np.concatenate((np.ones((count, 1), bool), codes[:, 1:] != codes[:, :-1]), axis=1)  # of equal letters in a row, one is left out

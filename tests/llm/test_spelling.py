@@ -70,3 +70,14 @@ def test_counted_words_are_made_once(spark):
         assert set(map(tuple, spelling.count_words(words, 5, min_count).collect())) == expected
     made = texts.select(spelling.lower_ascii(F.col("text")).alias("word"))
     assert spelling.count_words(made)._jdf.queryExecution().executedPlan().toString().count("translate(") == 1
+
+
+def test_greater_letters_are_replaced(spark):
+    def forms(words):
+        marked = spark.createDataFrame([(w, 3) for w in words], "word string, n long").select("word", "n", spelling.word_marks("word").alias("m")).select("word", "n", "m.*")
+        return {r.word for r in spelling.passing_forms(marked, spelling.build_filters(marked), spelling.LATIN).collect()}
+
+    assert forms(["kalob", "kalom"]) == {"kalom"} and forms(["kalom", "kalöm"]) == {"kalöm"}
+    assert forms(["kal0m", "kalom"]) == {"kal0m"}  # no form can contain the digit
+    near = spelling.near_words(spark.createDataFrame([(w, 3) for w in ("kal0m", "kalom", "kal1m", "kalΩm")], "word string, n long"))
+    assert {(r.word, r.near) for r in near.collect()} == {("kal0m", "kalom"), ("kalom", "kal0m"), ("kal1m", "kalom"), ("kalom", "kal1m")}
